@@ -29,9 +29,9 @@ SALES_TYPE = "decimal(18,4)"
 
 
 def is_missing(c: Column | str) -> Column:
-    """True when the value is null or one of the missing-value tokens."""
+    """True when the value is null or one of the missing-value tokens (compared as text)."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.isNull() | c.isin(*MISSING_TOKENS)
+    return c.isNull() | c.cast("string").isin(*MISSING_TOKENS)
 
 
 def null_if_missing(c: Column | str) -> Column:
