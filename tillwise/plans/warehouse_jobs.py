@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.operators import clean, warehouse
 from tillwise.session import new_run_folder
@@ -90,11 +91,29 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame) -> Da
         for name in ("dim_customer", "dim_product", "dim_time", "fact_sales"):
             store.write_increment(name, staged[name], load_id)
             added[name] = staged[name].count()
+        # Cleaned lines, quarantine and per-file counts of the same load.
+        classified = clean.classify_lines(pending)
+        store.write_increment("cleaned_lines", clean.kept_lines(classified), load_id)
+        store.write_increment("quarantine", clean.rejected_lines(classified), load_id)
+        store.write_increment("file_stats", file_stats(classified), load_id)
         store.commit(load_id, pending.select("file_name").distinct())
     rows = [(name, counts_before[name], added[name], counts_before[name] + added[name]) for name in counts_before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 
+FILE_STATS_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+    T.StructField("lines_read", T.LongType()), T.StructField("lines_loaded", T.LongType()),
+    T.StructField("lines_rejected", T.LongType())])
+
+
+def file_stats(classified: DataFrame) -> DataFrame:
+    """Per landed file: lines read, loaded (kept by cleaning) and rejected."""
+    return classified.groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("lines_loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("lines_rejected"))
+
+
 def _next(df: DataFrame, key: str) -> int:
     top = df.agg(F.max(key)).first()[0]
     return 1 if top is None else int(top) + 1

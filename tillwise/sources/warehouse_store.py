@@ -67,6 +67,16 @@ class WarehouseStore:
             out = out.unionByName(conform(added.join(F.broadcast(committed), "load_id", "left_semi"), schema))
         return out
 
+    def increments(self, name: str, schema: T.StructType) -> DataFrame:
+        """Committed rows of a table that only loads write (no base table)."""
+        path = self._path(name)
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        added = self.spark.read.schema(T.StructType(schema.fields + [
+            T.StructField("load_id", T.StringType())])).parquet(path)
+        committed = self.commit_log().select("load_id").distinct()
+        return conform(added.join(F.broadcast(committed), "load_id", "left_semi"), schema)
+
     def star(self) -> Star:
         return Star(**{name: self.table(name) for name in STAR_SCHEMAS})
 
