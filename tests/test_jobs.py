@@ -117,3 +117,18 @@ def test_stream_daily_sales_watermark_and_replay(spark, scratch):
     assert again == totals and daily_sales.late_lines(log).count() == 1
     with_all = daily_sales.daily_totals(log).agg(F.sum("lines")).first()[0] + daily_sales.late_lines(log).count()
     assert with_all == 3
+
+
+def test_new_rows_audit_agrees_on_a_clean_load_and_catches_orphans(spark, scratch):
+    write_base(spark, f"{scratch}/base")
+    store = WarehouseStore(spark, f"{scratch}/wh", f"{scratch}/base")
+    raw = spark.createDataFrame([raw_line(1, "a.csv", T0), raw_line(2, "a.csv", T0, product="P2")], RAW_LINE_SCHEMA)
+    out = {r.table_name: r.rows_added for r in load_batch(spark, store, raw, full_audit=False).collect()}
+    assert out["fact_sales"] == 2 and out["dim_product"] == 1
+    from tillwise.plans.warehouse_jobs import new_rows_audit
+    before = store.star()
+    bad = {"dim_customer": before.dim_customer.limit(0), "dim_product": before.dim_product.limit(0),
+           "dim_time": before.dim_time.limit(0),
+           "fact_sales": spark.createDataFrame([(99, "O", "P404", "C0", 1, None, 1.0)], FACT_SALES_SCHEMA)}
+    got = {r.check_name: r.violations for r in new_rows_audit(before, bad).collect()}
+    assert len(got) == 11 and got["fact_sales.product_id orphan"] == 1 and sum(got.values()) == 1

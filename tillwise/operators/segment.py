@@ -25,7 +25,7 @@ SEGMENT_SCHEMA = T.StructType([
     T.StructField("total_orders", T.LongType()), T.StructField("cluster", T.IntegerType())])
 
 # Extra k-means starts tried besides the requested seed; the lowest cost wins.
-RESTART_SEEDS = (1, 7, 2024, 31337)
+RESTART_SEEDS = (1, 7)
 CUSTOMERS_PER_PARTITION = 1 << 20
 
 

@@ -36,18 +36,20 @@ def with_weight_before(df: DataFrame, order_col: str, weight_col: str | None = N
     """Add ``out_col``: the summed weight of all rows whose ``order_col`` is smaller.
 
     ``order_col`` must be numeric, non-null and unique; ``weight_col`` defaults
-    to 1 per row. Runs one count, one approximate-quantile pass when more than
-    one range is needed, and one shuffle by range.
+    to 1 per row. The input is checkpointed once to the session's checkpoint
+    folder, because it is read for the row count, the range cuts and the two
+    passes below; then one shuffle by range sorts each range in its own task.
     """
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
+    df = df.withColumn("_w", weight.cast("long")).checkpoint(eager=True)
     n_rows = df.count()
     splits = _range_splits(df, order_col, n_rows, rows_per_bucket)
+    before = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     if len(splits) == 2:
-        ranged = df.withColumn("_range", F.lit(0.0))
-    else:
-        ranged = Bucketizer(splits=splits, inputCol=order_col, outputCol="_range").transform(
-            df.withColumn(order_col, F.col(order_col)))
-    ranged = ranged.withColumn("_w", weight.cast("long"))
+        # One range: a single sorted pass, bounded by rows_per_bucket rows.
+        return (df.withColumn(out_col, F.coalesce(F.sum("_w").over(before), F.lit(0)).cast("long"))
+                .drop("_w"))
+    ranged = Bucketizer(splits=splits, inputCol=order_col, outputCol="_range").transform(df)
     # One row per range: small by construction (rows / rows_per_bucket).
     sizes = ranged.groupBy("_range").agg(F.sum("_w").alias("_size"))
     offsets = sizes.select(

@@ -94,10 +94,10 @@ def _expand_repeats(lines: DataFrame, count_col: str, index_col: str) -> DataFra
 def new_facts(batch: DataFrame, merged_dim_time: DataFrame, next_sales_id: int) -> DataFrame:
     """One fact per batch line with consecutive ``sales_id`` in row order and the
     smallest ``time_id`` of its date pair."""
-    lines = batch.groupBy("row_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.any_value(c).alias(c) for c in ("order_id", "product_id", "customer_id", "ship_mode",
-                                             "sales", "order_date", "ship_date")])
+    # Lines sharing a row_id are identical, so grouping by the whole line keeps one
+    # row per row_id; a hash aggregate with map-side combine collapses repeats.
+    lines = batch.groupBy("row_id", "order_id", "product_id", "customer_id", "ship_mode", "sales",
+                          "order_date", "ship_date").agg(F.count(F.lit(1)).alias("_copies"))
     pair_key = merged_dim_time.groupBy("order_date", "ship_date").agg(F.min("time_id").alias("time_id"))
     ordered = with_weight_before(lines, "row_id", "_copies", "_before")
     keyed = ordered.join(pair_key, ["order_date", "ship_date"], "left")

@@ -10,6 +10,7 @@ commit record. A violation raises before anything reaches the warehouse.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,24 +56,60 @@ def customer_address_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.customer_address_conflicts(read_star(spark, base_dir).dim_customer, _batch(spark, base_dir))
 
 
-def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame) -> DataFrame:
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables from one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
+    return {r.t: r.n for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+def new_rows_audit(before: Star, staged: dict[str, DataFrame]) -> DataFrame:
+    """The key checks restricted to what a load adds, for warehouses too large to
+    re-audit in full on every load: new keys must be non-null and unique among
+    old and new rows, and new facts must reference merged dimension rows."""
+    after = Star(**{name: before.table(name).unionByName(staged[name]) for name in staged})
+    parts = []
+    for table, key in (("dim_product", "product_id"), ("dim_customer", "customer_id"),
+                       ("dim_time", "time_id"), ("fact_sales", "sales_id")):
+        new_keys = staged[table].select(key)
+        nulls = new_keys.agg(F.count_if(F.col(key).isNull()).alias("v"))
+        # Repeated keys that involve a new row: new keys seen more than once among old and new.
+        per_key = after.table(table).select(key).join(new_keys.distinct(), key, "left_semi") \
+            .groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        dup = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v"))
+        parts += [nulls.select(F.lit(f"{table}.{key} null").alias("check_name"), F.col("v").cast("long").alias("violations")),
+                  dup.select(F.lit(f"{table}.{key} duplicate").alias("check_name"), F.col("v").cast("long").alias("violations"))]
+    new_facts = Star(after.dim_customer, after.dim_product, after.dim_time, staged["fact_sales"])
+    parts += [warehouse._orphans(new_facts.fact_sales, after.dim_product, "product_id"),
+              warehouse._orphans(new_facts.fact_sales, after.dim_customer, "customer_id"),
+              warehouse._orphans(new_facts.fact_sales, after.dim_time, "time_id")]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_audit: bool = True) -> DataFrame:
     """Clean and load the landed lines of files not loaded before.
 
-    Returns one row per table: rows before, rows added and rows after.
+    The classified lines are staged once below the checkpoint folder; cleaned
+    lines, quarantine, per-file counts, new dimension rows and new facts are
+    all derived from that one copy, so the raw files are parsed only once.
+    With ``full_audit`` the whole would-be warehouse is audited; otherwise only
+    the keys the load adds (``new_rows_audit``), which scales with the load
+    rather than with the warehouse. Returns one row per table: rows before,
+    rows added and rows after.
     """
     pending = raw.join(store.loaded_files(), "file_name", "left_anti")
     before = store.star()
-    counts_before = {name: before.table(name).count() for name in ("dim_customer", "dim_product",
-                                                                     "dim_time", "fact_sales")}
+    counts_before = _row_counts({name: before.table(name) for name in ("dim_customer", "dim_product",
+                                                                        "dim_time", "fact_sales")})
     added = {name: 0 for name in counts_before}
     if not pending.isEmpty():
-        batch = clean.clean_orders(pending)
-        new_time = warehouse.new_date_pairs(before.dim_time, batch)
         staged_dir = new_run_folder(spark, "warehouse_staging")
+        clean.classify_lines(pending).write.parquet(f"{staged_dir}/classified")
+        classified = spark.read.parquet(f"{staged_dir}/classified")
+        batch = clean.kept_lines(classified)
         staged = {
             "dim_customer": warehouse.new_customers(before.dim_customer, batch),
             "dim_product": warehouse.new_products(before.dim_product, batch),
-            "dim_time": new_time,
+            "dim_time": warehouse.new_date_pairs(before.dim_time, batch),
         }
         # Stage dimensions first: the facts' date-pair keys read the staged pairs.
         for name, rows in staged.items():
@@ -82,21 +119,24 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame) -> Da
         facts = warehouse.new_facts(batch, merged_time, _next(before.fact_sales, "sales_id"))
         facts.write.parquet(f"{staged_dir}/fact_sales")
         staged["fact_sales"] = spark.read.parquet(f"{staged_dir}/fact_sales")
-        after = Star(**{name: before.table(name).unionByName(staged[name]) for name in counts_before})
-        violations = warehouse.warehouse_integrity_audit(after).filter(F.col("violations") > 0).collect()
+        if full_audit:
+            after = Star(**{name: before.table(name).unionByName(staged[name]) for name in counts_before})
+            audit = warehouse.warehouse_integrity_audit(after)
+        else:
+            audit = new_rows_audit(before, staged)
+        violations = audit.filter(F.col("violations") > 0).collect()
         if violations:
             raise IntegrityError("load refused, key checks failed: " +
                                  ", ".join(f"{r.check_name}={r.violations}" for r in violations))
         load_id = uuid.uuid4().hex
         for name in ("dim_customer", "dim_product", "dim_time", "fact_sales"):
             store.write_increment(name, staged[name], load_id)
-            added[name] = staged[name].count()
+        added = _row_counts(staged)
         # Cleaned lines, quarantine and per-file counts of the same load.
-        classified = clean.classify_lines(pending)
-        store.write_increment("cleaned_lines", clean.kept_lines(classified), load_id)
+        store.write_increment("cleaned_lines", batch, load_id)
         store.write_increment("quarantine", clean.rejected_lines(classified), load_id)
         store.write_increment("file_stats", file_stats(classified), load_id)
-        store.commit(load_id, pending.select("file_name").distinct())
+        store.commit(load_id, classified.select("file_name").distinct())
     rows = [(name, counts_before[name], added[name], counts_before[name] + added[name]) for name in counts_before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
