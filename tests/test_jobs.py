@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import canonical
 from tillwise.operators import clean
 from tillwise.plans import cleaning_jobs
+from tillwise.sources.csv_io import read_landed_csv
 from tillwise.plans.warehouse_jobs import IntegrityError, load_batch
 from tillwise.sources.tables import (
     DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, DIM_TIME_SCHEMA, FACT_SALES_SCHEMA, RAW_LINE_SCHEMA,
@@ -132,3 +133,27 @@ def test_new_rows_audit_agrees_on_a_clean_load_and_catches_orphans(spark, scratc
            "fact_sales": spark.createDataFrame([(99, "O", "P404", "C0", 1, None, 1.0)], FACT_SALES_SCHEMA)}
     got = {r.check_name: r.violations for r in new_rows_audit(before, bad).collect()}
     assert len(got) == 11 and got["fact_sales.product_id orphan"] == 1 and sum(got.values()) == 1
+
+
+def test_landed_csv_binds_headers_and_keeps_quotes(spark, scratch):
+    # Invented export file for the test; columns in an unusual order.
+    text = ('Sales,Order ID,Row ID,Product Name,Order Date,Ship Date,City\n'
+            '12.5,O-1,1,"Panel, 14"" x 9""",8/11/2017,9/11/2017,Austin\n'
+            'NA,O-2,2,,31/02/2017,unknown,"two\nlines"\n')
+    with open(f"{scratch}/orders_1.csv", "w", encoding="utf-8") as fh:
+        fh.write(text)
+    raw = clean.scan_raw_lines(read_landed_csv(
+        spark, f"{scratch}/orders_1.csv")).orderBy("row_id").collect()
+    assert raw[0].product_name == 'Panel, 14" x 9"' and raw[0].sales == "12.5"
+    assert raw[1].sales is None and raw[1].product_name is None and raw[1].city == "two\nlines"
+    assert raw[0].file_name.endswith("orders_1.csv") and raw[0].landed_at is not None
+    parsed = clean.parse_line_fields(spark.createDataFrame([tuple(r) for r in raw], RAW_LINE_SCHEMA)).collect()
+    assert parsed[0].order_date == dt.date(2017, 11, 8) and parsed[1].order_date is None and parsed[1].order_date_bad
+
+
+def test_star_views_answer_sql(spark, data_root):
+    from tillwise.sources.tables import read_star, register_star_views
+    star = read_star(spark, f"{data_root}/sf0.001")
+    register_star_views(star)
+    n = spark.sql("SELECT count(*) FROM fact_sales f JOIN dim_time t ON f.time_id = t.time_id").first()[0]
+    assert n == star.fact_sales.join(star.dim_time, "time_id").count()

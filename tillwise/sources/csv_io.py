@@ -38,3 +38,48 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("enforceSchema", "false")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+
+
+# Header names of a landed order export and the column each binds to.
+EXPORT_HEADERS = {
+    "Row ID": "row_id", "Order ID": "order_id", "Order Date": "order_date", "Ship Date": "ship_date",
+    "Ship Mode": "ship_mode", "Customer ID": "customer_id", "Customer Name": "customer_name",
+    "Segment": "segment", "Country": "country", "City": "city", "State": "state",
+    "Postal Code": "postal_code", "Region": "region", "Product ID": "product_id",
+    "Category": "category", "Sub-Category": "sub_category", "Product Name": "product_name",
+    "Sales": "sales",
+}
+
+
+def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Landed CSV exports as raw order lines, every field read as text.
+
+    Columns bind by header name (export headers or the raw column names), in
+    any order; ``file_name`` comes from the file each line was read from and
+    ``landed_at`` from that file's modification time. Doubled quotes inside
+    quoted fields are unescaped; missing-value tokens stay text until
+    ``scan_raw_lines`` maps them to null.
+    """
+    from pyspark.sql import functions as F
+
+    from tillwise.sources.tables import RAW_LINE_SCHEMA
+
+    text = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+            .option("multiLine", "true").option("inferSchema", "false")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", None).option("emptyValue", "").csv(path))
+    renamed = text.select(*[F.col(f"`{c}`").alias(EXPORT_HEADERS.get(c, c)) for c in text.columns],
+                          F.col("_metadata.file_name").alias("_file"),
+                          F.col("_metadata.file_modification_time").alias("_mtime"))
+    present = set(renamed.columns)
+    cols = []
+    for field in RAW_LINE_SCHEMA.fields:
+        if field.name == "file_name" and "file_name" not in present:
+            cols.append(F.col("_file").alias("file_name"))
+        elif field.name == "landed_at" and "landed_at" not in present:
+            cols.append(F.col("_mtime").cast("timestamp").alias("landed_at"))
+        elif field.name in present:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return renamed.select(*cols)

@@ -93,3 +93,11 @@ def read_star(spark: SparkSession, base_dir: str) -> Star:
     """The star schema stored as ``<name>.parquet`` folders under ``base_dir``."""
     return Star(**{name: read_parquet_table(spark, base_dir, name, schema)
                    for name, schema in STAR_SCHEMAS.items()})
+
+
+def register_star_views(star: Star, state_centers: DataFrame | None = None) -> None:
+    """Register the star tables as temporary views so reports can also be written in SQL."""
+    for name in STAR_SCHEMAS:
+        star.table(name).createOrReplaceTempView(name)
+    if state_centers is not None:
+        state_centers.createOrReplaceTempView("state_centers")
