@@ -44,6 +44,8 @@ CASES = {
     "column_info": (cleaning_jobs.column_info, clean_sql.COLUMN_INFO_SQL),
     "null_counts": (cleaning_jobs.null_counts, clean_sql.NULL_COUNTS_SQL),
     "rows_with_nulls": (cleaning_jobs.rows_with_nulls, clean_sql.ROWS_WITH_NULLS_SQL),
+    "quarantine_reasons_by_file": (cleaning_jobs.quarantine_reasons_by_file,
+                                   clean_sql.QUARANTINE_REASONS_BY_FILE_SQL),
     "merge_dim_customer": (warehouse_jobs.merge_dim_customer, warehouse_sql.MERGE_DIM_CUSTOMER_SQL),
     "merge_dim_product": (warehouse_jobs.merge_dim_product, warehouse_sql.MERGE_DIM_PRODUCT_SQL),
     "merge_dim_time": (warehouse_jobs.merge_dim_time, warehouse_sql.MERGE_DIM_TIME_SQL),

@@ -110,3 +110,13 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
     """Every line the cleaning drops, with the first reason it fails."""
     return rejected_lines(classify_lines(raw))
+
+
+def quarantine_reasons_by_file(raw: DataFrame) -> DataFrame:
+    """Rejected lines per landed file and first failing reason, with the file's
+    total lines: points at exports that arrive broken."""
+    classified = classify_lines(raw)
+    totals = classified.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_read"))
+    rejected = (classified.filter(F.col("reason").isNotNull())
+                .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines")))
+    return rejected.join(totals, "file_name").select("file_name", "reason", "lines", "lines_read")

@@ -105,3 +105,9 @@ _SCANNED_COLUMNS = (("row_id", "bigint"),) + tuple((c, "string") for c in _TEXT)
 COLUMN_INFO_SQL = "WITH s AS (" + SCAN_RAW_LINES_SQL + ") " + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, {i} AS position, '{t}' AS data_type, count({c}) AS non_null FROM s"
     for i, (c, t) in enumerate(_SCANNED_COLUMNS, start=1))
+
+QUARANTINE_REASONS_BY_FILE_SQL = _PARSED + """
+, totals AS (SELECT file_name, count(*) AS lines_read FROM classified GROUP BY file_name)
+SELECT c.file_name, c.reason, count(*) AS lines, t.lines_read
+FROM classified c JOIN totals t ON c.file_name = t.file_name
+WHERE c.reason IS NOT NULL GROUP BY c.file_name, c.reason, t.lines_read"""

@@ -28,6 +28,10 @@ def quarantine_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.quarantine_rejected_lines(read_order_lines(spark, base_dir))
 
 
+def quarantine_reasons_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return clean.quarantine_reasons_by_file(read_order_lines(spark, base_dir))
+
+
 def preview_lines(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     return profile.preview_lines(read_order_lines(spark, base_dir), n)
 
