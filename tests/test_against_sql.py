@@ -85,3 +85,19 @@ def test_matches_sql(spark, data_root, folder, name):
     want = duck(sf_dir).sql(sql)
     assert [c.lower() for c in got.columns] == [c.lower() for c in want.columns]
     assert canonical(tuple(r) for r in got.collect()) == canonical(want.fetchall())
+
+
+def test_dashboard_tables_match_single_reports(spark, data_root):
+    """Reports served from the dashboard's sales cube equal the same reports
+    computed directly, under a filter."""
+    import datetime as dt
+
+    from tests.helpers import canonical as canon
+    from tillwise.operators.reports import SalesFilter
+    sf_dir = os.path.join(data_root, "odd")
+    flt = SalesFilter(region="West", start_date=dt.date(2020, 1, 1))
+    tables = report_jobs.dashboard_tables(spark, sf_dir, flt)
+    for name, df in tables.items():
+        direct = getattr(report_jobs, name)
+        want = direct(spark, sf_dir) if name in ("filter_options", "date_bounds") else direct(spark, sf_dir, flt)
+        assert canon(tuple(r) for r in df.collect()) == canon(tuple(r) for r in want.collect()), name

@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import checkpoint_root
+
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 
@@ -41,6 +43,7 @@ def with_weight_before(df: DataFrame, order_col: str, weight_col: str | None = N
     passes below; then one shuffle by range sorts each range in its own task.
     """
     weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
+    checkpoint_root(df.sparkSession)
     df = df.withColumn("_w", weight.cast("long")).checkpoint(eager=True)
     n_rows = df.count()
     splits = _range_splits(df, order_col, n_rows, rows_per_bucket)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import geo, reports
 from tillwise.operators.reports import ALL, NO_FILTER, SalesFilter
+from tillwise.session import new_run_folder
 from tillwise.sources.tables import read_star, read_state_centers
 
 
@@ -145,35 +146,56 @@ DASHBOARD_PAGES = {
     "product_analysis": ("top_product_per_city", "top_products", "sales_by_category",
                          "category_sales_share"),
     "location_analysis": ("states_ranked", "top_cities", "sales_by_map_point"),
+    "forecasting": ("monthly_sales",),
     "filters": ("filter_options", "date_bounds"),
 }
 
 
+# Wide-view columns the sum-based dashboard reports group by.
+CUBE_KEYS = ("category", "sub_category", "region", "state", "city", "product_name", "order_date", "year", "month")
+
+
+def sales_cube(view: DataFrame) -> DataFrame:
+    """The filtered view reduced to one row per combination of report keys.
+
+    ``sales`` is the exact decimal sum of the cell returned as a double; a cell's
+    sum is far below 2**53 / 10**4, so reports re-summing it as ``decimal(18,4)``
+    recover the exact value. A cell whose sales are all null keeps a null sum.
+    """
+    return view.groupBy(*CUBE_KEYS).agg(F.sum(F.col("sales").cast("decimal(18,4)")).cast("double").alias("sales"))
+
+
 def dashboard_tables(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> dict[str, DataFrame]:
     """Every dashboard result table under one shared filter, keyed by report name.
 
-    The star join runs once: the unfiltered wide view is cached and both the
-    filter lists and the filtered reports read from it.
+    The star join runs once into a sales cube written below the checkpoint
+    folder; every sum-based report aggregates the cube instead of the facts.
+    Only the headline's distinct counts and the detail page read the filtered
+    view itself.
     """
-    wide = _all_rows(spark, base_dir).persist()
-    view = wide.filter(flt.condition())
+    view = _view(spark, base_dir, flt)
+    folder = new_run_folder(spark, "dashboard")
+    sales_cube(view).write.parquet(f"{folder}/cube")
+    cube = spark.read.parquet(f"{folder}/cube")
+    options = _all_rows(spark, base_dir).select("region", "state", "city", "order_date")
     centers = read_state_centers(spark, base_dir)
     return {
         "home_headline": reports.home_headline(view),
         "filtered_detail": view,
-        "sales_by_category": reports.sales_by_category(view),
-        "sales_by_sub_category": reports.sales_by_sub_category(view),
-        "sales_by_region": reports.sales_by_region(view),
-        "region_sales_share": reports.region_sales_share(view),
-        "category_sales_share": reports.category_sales_share(view),
-        "daily_sales": reports.daily_sales(view),
-        "top_product_per_city": reports.top_product_per_city(view),
-        "top_products": reports.top_products(view),
-        "states_ranked": reports.states_ranked(view),
-        "top_cities": reports.top_cities(view),
-        "sales_by_map_point": geo.sales_by_map_point(view, centers),
-        "filter_options": reports.filter_options(wide),
-        "date_bounds": reports.date_bounds(wide),
+        "sales_by_category": reports.sales_by_category(cube),
+        "sales_by_sub_category": reports.sales_by_sub_category(cube),
+        "sales_by_region": reports.sales_by_region(cube),
+        "region_sales_share": reports.region_sales_share(cube),
+        "category_sales_share": reports.category_sales_share(cube),
+        "daily_sales": reports.daily_sales(cube),
+        "monthly_sales": reports.monthly_sales(cube),
+        "top_product_per_city": reports.top_product_per_city(cube),
+        "top_products": reports.top_products(cube),
+        "states_ranked": reports.states_ranked(cube),
+        "top_cities": reports.top_cities(cube),
+        "sales_by_map_point": geo.sales_by_map_point(cube, centers),
+        "filter_options": reports.filter_options(options),
+        "date_bounds": reports.date_bounds(options),
     }
 
 

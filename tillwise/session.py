@@ -38,13 +38,19 @@ def build_session(master: str | None = None, app_name: str = "tillwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: stateful jobs must not guess a location.
+    On a cluster an unset folder is an error: stateful jobs must not guess a
+    location. In local mode, where the driver machine is the whole cluster, a
+    fresh local folder is set once so that single-machine runs work as is.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        import tempfile
+        found = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tillwise-checkpoints-"))
     if not found:
         raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 

@@ -35,11 +35,16 @@ def late_line_handler(spark: SparkSession, log: CommitLog, delay_days: int = DEF
     """foreachBatch handler applying the per-step watermark to one micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = batch.join(log.committed_files(), "file_name", "left_anti").persist()
-        if pending.isEmpty():
-            pending.unpersist()
+        pending = batch.join(log.committed_files(), "file_name", "left_anti")
+        # Stage the batch once; reading it back through the outer session also
+        # restores adaptive execution, which micro-batch plans run without.
+        staged = f"{new_run_folder(spark, 'stream_batch')}/classified"
+        clean.classify_lines(pending).write.parquet(staged)
+        classified = spark.read.parquet(staged)
+        if classified.isEmpty():
             return
-        kept = clean.clean_orders(pending).select("row_id", "file_name", "landed_at", "order_date", "sales")
+        pending = classified
+        kept = clean.kept_lines(classified).select("row_id", "file_name", "landed_at", "order_date", "sales")
         prior = log.read("step_max", STEP_SCHEMA).agg(F.max("step_max")).first()[0]
         steps = pending.select("landed_at").distinct().join(
             kept.groupBy("landed_at").agg(F.max("order_date").alias("step_max")), "landed_at", "left")
@@ -57,7 +62,6 @@ def late_line_handler(spark: SparkSession, log: CommitLog, delay_days: int = DEF
         log.write("late", tagged.filter(is_late).select("row_id", "file_name", "order_date", "watermark"), attempt)
         log.write("step_max", steps.select("landed_at", "step_max"), attempt)
         log.commit(attempt, batch_id, pending.select("file_name").distinct())
-        pending.unpersist()
 
     return handle
 

@@ -43,14 +43,18 @@ def run_summary_stream(spark: SparkSession, source: str, state_root: str, initia
         log.commit(attempt, -1, spark.createDataFrame([], "file_name string"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = batch.join(log.committed_files(), "file_name", "left_anti").persist()
-        if not pending.isEmpty():
-            partial = partial_of(clean.clean_orders(pending))
-            merged = upsert(log.latest(SUMMARY, schema), partial.select(*schema.fieldNames()), keys, sums)
-            attempt = log.new_attempt()
-            log.write(SUMMARY, merged.select(*schema.fieldNames()), attempt)
-            log.commit(attempt, batch_id, pending.select("file_name").distinct())
-        pending.unpersist()
+        pending = batch.join(log.committed_files(), "file_name", "left_anti")
+        # Stage the batch once and continue from the outer session (adaptive execution).
+        staged = f"{new_run_folder(spark, 'stream_batch')}/classified"
+        clean.classify_lines(pending).write.parquet(staged)
+        classified = spark.read.parquet(staged)
+        if classified.isEmpty():
+            return
+        partial = partial_of(clean.kept_lines(classified))
+        merged = upsert(log.latest(SUMMARY, schema), partial.select(*schema.fieldNames()), keys, sums)
+        attempt = log.new_attempt()
+        log.write(SUMMARY, merged.select(*schema.fieldNames()), attempt)
+        log.commit(attempt, batch_id, classified.select("file_name").distinct())
 
     run_to_completion(landed_lines_stream(spark, source, max_files_per_trigger), handle, f"{state_root}/_source")
     return log
