@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import exact_sum
 from tillwise.operators import geo, reports
 from tillwise.operators.reports import ALL, NO_FILTER, SalesFilter
 from tillwise.session import new_run_folder
@@ -158,11 +159,12 @@ CUBE_KEYS = ("category", "sub_category", "region", "state", "city", "product_nam
 def sales_cube(view: DataFrame) -> DataFrame:
     """The filtered view reduced to one row per combination of report keys.
 
-    ``sales`` is the exact decimal sum of the cell returned as a double; a cell's
-    sum is far below 2**53 / 10**4, so reports re-summing it as ``decimal(18,4)``
-    recover the exact value. A cell whose sales are all null keeps a null sum.
+    ``sales`` is the exact sum of the cell returned as a double; a cell's sum is
+    far below 2**53 / 10**4, so reports re-summing it as ``decimal(18,4)``
+    recover the exact value. A cell whose sales are all null sums to 0, which
+    is what any report grouping it would show.
     """
-    return view.groupBy(*CUBE_KEYS).agg(F.sum(F.col("sales").cast("decimal(18,4)")).cast("double").alias("sales"))
+    return view.groupBy(*CUBE_KEYS).agg(exact_sum("sales").cast("double").alias("sales"))
 
 
 def dashboard_tables(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> dict[str, DataFrame]:

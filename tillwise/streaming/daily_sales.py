@@ -23,7 +23,7 @@ from tillwise.streaming.landing import landed_lines_stream, run_to_completion
 DEFAULT_DELAY_DAYS = 30
 
 DAILY_PARTIAL = T.StructType([T.StructField("order_date", T.DateType()),
-                              T.StructField("sales_dec", T.DecimalType(28, 4)),
+                              T.StructField("sales_dec", T.DecimalType(38, 4)),
                               T.StructField("lines", T.LongType())])
 LATE_SCHEMA = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("file_name", T.StringType()),
                             T.StructField("order_date", T.DateType()), T.StructField("watermark", T.DateType())])
