@@ -115,6 +115,11 @@ def sales_by_state(wide: DataFrame) -> DataFrame:
     return sales_by(wide, "state")
 
 
+def sales_by_segment(wide: DataFrame) -> DataFrame:
+    """Sales per customer segment (Consumer, Corporate, Home Office as stored)."""
+    return sales_by(wide, "segment")
+
+
 def sales_by_product_name(wide: DataFrame) -> DataFrame:
     """Product ids that share a name are one group."""
     return sales_by(wide, "product_name")

@@ -35,6 +35,9 @@ SELECT region, {_SUM} AS sales FROM filtered WHERE region IS NOT NULL GROUP BY r
 SALES_BY_STATE_SQL = _FILTERED + f"""
 SELECT state, {_SUM} AS sales FROM filtered WHERE state IS NOT NULL GROUP BY state"""
 
+SALES_BY_SEGMENT_SQL = _FILTERED + f"""
+SELECT segment, {_SUM} AS sales FROM filtered WHERE segment IS NOT NULL GROUP BY segment"""
+
 SALES_BY_PRODUCT_NAME_SQL = _FILTERED + f"""
 SELECT product_name, {_SUM} AS sales FROM filtered WHERE product_name IS NOT NULL GROUP BY product_name"""
 

@@ -70,6 +70,10 @@ def monthly_sales(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILT
     return reports.monthly_sales(_view(spark, base_dir, flt))
 
 
+def sales_by_segment(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return reports.sales_by_segment(_view(spark, base_dir, flt))
+
+
 def sales_by_product_name(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return reports.sales_by_product_name(_view(spark, base_dir, flt))
 
