@@ -157,3 +157,23 @@ def test_star_views_answer_sql(spark, data_root):
     register_star_views(star)
     n = spark.sql("SELECT count(*) FROM fact_sales f JOIN dim_time t ON f.time_id = t.time_id").first()[0]
     assert n == star.fact_sales.join(star.dim_time, "time_id").count()
+
+
+def test_summaries_are_the_same_file_by_file(spark, scratch, data_root):
+    from tillwise.sources.tables import read_order_lines, read_star
+    from tillwise.streaming import summaries
+    sf_dir = f"{data_root}/sf0.001"
+    landing = f"{scratch}/landing"
+    # Land the table as one file per export, then stream them one file per micro-batch.
+    lines = read_order_lines(spark, sf_dir)
+    for (name,) in lines.select("file_name").distinct().collect():
+        lines.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(landing)
+    initial = summaries.initial_monthly(read_star(spark, sf_dir))
+    one_by_one = summaries.run_summary_stream(spark, landing, f"{scratch}/s1", initial, summaries.monthly_partial,
+                                              ["year", "month"], ["sales_dec", "lines"], max_files_per_trigger=1)
+    all_at_once = summaries.run_summary_stream(spark, landing, f"{scratch}/s2", initial, summaries.monthly_partial,
+                                               ["year", "month"], ["sales_dec", "lines"])
+    a = sorted(tuple(r) for r in one_by_one.latest(summaries.SUMMARY, initial.schema).collect())
+    b = sorted(tuple(r) for r in all_at_once.latest(summaries.SUMMARY, initial.schema).collect())
+    assert a == b and len(a) > 0
+    assert one_by_one.records().select("step").distinct().count() > 2

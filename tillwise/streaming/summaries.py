@@ -19,7 +19,7 @@ from tillwise.functions.money import exact_sum
 from tillwise.operators import clean
 from tillwise.session import new_run_folder
 from tillwise.sources.commit_log import CommitLog
-from tillwise.sources.tables import read_order_lines, read_star
+from tillwise.sources.tables import read_star
 from tillwise.streaming.landing import landed_lines_stream, run_to_completion
 
 SUMMARY = "summary"
@@ -50,7 +50,7 @@ def run_summary_stream(spark: SparkSession, source: str, state_root: str, initia
         classified = spark.read.parquet(staged)
         if classified.isEmpty():
             return
-        partial = partial_of(clean.kept_lines(classified))
+        partial = partial_of(classified)
         merged = upsert(log.latest(SUMMARY, schema), partial.select(*schema.fieldNames()), keys, sums)
         attempt = log.new_attempt()
         log.write(SUMMARY, merged.select(*schema.fieldNames()), attempt)
@@ -68,7 +68,8 @@ def initial_monthly(star) -> DataFrame:
                                                F.count(F.lit(1)).alias("lines"))
 
 
-def monthly_partial(cleaned: DataFrame) -> DataFrame:
+def monthly_partial(classified: DataFrame) -> DataFrame:
+    cleaned = clean.kept_lines(classified)
     return cleaned.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         exact_sum("sales").cast("decimal(38,4)").alias("sales_dec"), F.count(F.lit(1)).alias("lines"))
 
@@ -79,7 +80,8 @@ def initial_customer_totals(star) -> DataFrame:
                                             F.count(F.lit(1)).alias("lines"))
 
 
-def customer_partial(cleaned: DataFrame) -> DataFrame:
+def customer_partial(classified: DataFrame) -> DataFrame:
+    cleaned = clean.kept_lines(classified)
     return cleaned.groupBy("customer_id").agg(exact_sum("sales").cast("decimal(38,4)").alias("sales_dec"),
                                               F.count(F.lit(1)).alias("lines"))
 
@@ -121,5 +123,27 @@ def hourly_landing_counts(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(kept, F.col("_p_sales"))), F.lit(0)).cast("double").alias("sales"))
 
 
+HOURLY_SCHEMA = "window_start timestamp, files long, lines_read long, lines_kept long, sales_dec decimal(38,4)"
+
+
+def hourly_partial(classified: DataFrame) -> DataFrame:
+    """Per landing hour of one micro-batch: files, lines, kept lines, kept sales.
+
+    A file lands at one instant, so counting its distinct names per batch and
+    adding the counts across batches counts every file once.
+    """
+    kept = F.col("reason").isNull()
+    return classified.groupBy(F.window("landed_at", "1 hour").start.alias("window_start")).agg(
+        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(kept).alias("lines_kept"),
+        exact_sum(F.when(kept, F.col("_p_sales"))).alias("sales_dec"))
+
+
 def landing_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hourly_landing_counts(read_order_lines(spark, base_dir))
+    """Hourly landing counts, reading the landed lines under ``base_dir`` as a stream."""
+    initial = spark.createDataFrame([], HOURLY_SCHEMA)
+    log = run_summary_stream(spark, _source(base_dir), new_run_folder(spark, "hourly_landing"), initial,
+                             hourly_partial, ["window_start"], ["files", "lines_read", "lines_kept", "sales_dec"])
+    out = log.latest(SUMMARY, initial.schema)
+    return out.select("window_start", F.col("files").cast("long"), F.col("lines_read").cast("long"),
+                      F.col("lines_kept").cast("long"), F.col("sales_dec").cast("double").alias("sales"))
