@@ -85,7 +85,9 @@ def segment_customers(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: i
                        F.count_distinct("z_sales", "z_orders").alias("points")).first()
     spark = scaled.sparkSession
     if stats["points"] < k:
-        return spark.createDataFrame([], SEGMENT_SCHEMA.add("z_sales", T.DoubleType()).add("z_orders", T.DoubleType()))
+        scaled_schema = T.StructType(SEGMENT_SCHEMA.fields + [T.StructField("z_sales", T.DoubleType()),
+                                                              T.StructField("z_orders", T.DoubleType())])
+        return spark.createDataFrame([], scaled_schema)
     vectors = VectorAssembler(inputCols=["z_sales", "z_orders"], outputCol="features").transform(
         _canonical(scaled, "customer_id", stats["n"])).persist()
     best = None
