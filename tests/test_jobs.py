@@ -177,3 +177,13 @@ def test_summaries_are_the_same_file_by_file(spark, scratch, data_root):
     b = sorted(tuple(r) for r in all_at_once.latest(summaries.SUMMARY, initial.schema).collect())
     assert a == b and len(a) > 0
     assert one_by_one.records().select("step").distinct().count() > 2
+
+
+def test_load_creates_an_empty_warehouse_first(spark, scratch):
+    store = WarehouseStore(spark, f"{scratch}/wh")
+    raw = spark.createDataFrame([raw_line(1, "a.csv", T0), raw_line(1, "a.csv", T0)], RAW_LINE_SCHEMA)
+    out = {r.table_name: (r.rows_before, r.rows_added) for r in load_batch(spark, store, raw).collect()}
+    assert out == {"dim_customer": (0, 1), "dim_product": (0, 1), "dim_time": (0, 1), "fact_sales": (0, 2)}
+    assert store.create_if_absent() == []
+    assert sorted(r.sales_id for r in store.star().fact_sales.collect()) == [1, 2]
+    assert [r.time_id for r in store.star().dim_time.collect()] == [1]

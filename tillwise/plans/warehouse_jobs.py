@@ -96,6 +96,7 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
     rather than with the warehouse. Returns one row per table: rows before,
     rows added and rows after.
     """
+    store.create_if_absent()
     pending = raw.join(store.loaded_files(), "file_name", "left_anti")
     before = store.star()
     counts_before = _row_counts({name: before.table(name) for name in ("dim_customer", "dim_product",

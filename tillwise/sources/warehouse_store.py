@@ -15,6 +15,7 @@ and never rewritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,18 @@ class WarehouseStore:
     def star(self) -> Star:
         return Star(**{name: self.table(name) for name in STAR_SCHEMAS})
 
+    def create_if_absent(self) -> list[str]:
+        """Create empty star tables that neither a base warehouse nor an earlier
+        load provides; returns the names created."""
+        missing = [name for name in STAR_SCHEMAS
+                   if self.base_dir is None and not _exists(self.spark, self._path(name))]
+        if missing:
+            load_id = f"create-{uuid.uuid4().hex}"
+            for name in missing:
+                self.write_increment(name, self.spark.createDataFrame([], STAR_SCHEMAS[name]), load_id)
+            self.commit(load_id, self.spark.createDataFrame([], "file_name string"))
+        return missing
+
     def write_increment(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Write rows of one load; invisible until ``commit``."""
         rows.write.mode("append").parquet(f"{self._path(name)}/load_id={load_id}")
