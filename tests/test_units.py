@@ -61,6 +61,18 @@ def test_exact_quantiles_match_numpy_across_ranges(spark):
         assert row[name] == pytest.approx(float(np.quantile(values, p)))
 
 
+def test_describe_keeps_a_row_for_a_column_without_values(spark):
+    from tillwise.operators.profile import describe_numeric
+    from tillwise.sources.tables import RAW_LINE_SCHEMA
+    # Invented lines for the test: every postal code and sales value is unusable.
+    rows = [(i, "O", "1/1/2024", "2/1/2024", "x", "C", "n", "s", "US", "c", "st", "NA", "r", "P", "c", "s", "p",
+             "bad", "f.csv", dt.datetime(2024, 1, 2)) for i in (1, 2)]
+    got = {r.column_name: r for r in describe_numeric(spark.createDataFrame(rows, RAW_LINE_SCHEMA)).collect()}
+    assert set(got) == {"row_id", "postal_code", "sales"}
+    assert got["sales"].n == 0 and got["sales"].mean is None and got["sales"].q50 is None
+    assert got["row_id"].q50 == 1.5 and got["row_id"].std == pytest.approx(0.70710678)
+
+
 def test_exact_quantiles_empty(spark):
     row = exact_quantiles(one_col(spark, [None], "double"), "v", {"q": 0.5}).collect()
     assert row == [] or row[0]["q"] is None
@@ -248,8 +260,10 @@ def test_month_split_sizes_and_stability(spark):
     assert held_a == {r.date for r in b.filter("held_out").collect()}
     fifteen = forecast.month_split(_monthly(spark, months[:15]))
     assert fifteen.filter("held_out").count() == 3
-    with pytest.raises(Exception):
-        forecast.month_split(_monthly(spark, months[:1])).collect()
+    with pytest.raises(ValueError):
+        forecast.month_split(_monthly(spark, months[:1]))
+    with pytest.raises(ValueError):
+        forecast.month_split(_monthly(spark, []))
 
 
 def test_forecasts_laws(spark):

@@ -10,7 +10,9 @@ aggregates; only the 4 x 4 system reaches the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -54,17 +56,17 @@ def future_months(monthly: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFram
 def month_split(monthly: DataFrame, fraction: float = HOLD_OUT_FRACTION, seed: int = 42) -> DataFrame:
     """Hold out exactly ceil(fraction * n) months, chosen by a seeded hash of the date.
 
-    The choice depends only on the set of months and the seed. The windows run
-    over one row per month. Fewer than two months fail the job.
+    The choice depends only on the set of months and the seed. ``n`` is counted
+    once (the monthly series is one row per month; callers cache it); fewer than
+    two months fail. The ranking window runs over one row per month.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy())
+    n = monthly.count()
+    if n < 2:
+        raise ValueError(f"the monthly forecast needs at least two months, found {n}")
+    held_count = math.ceil(Fraction(str(fraction)) * n)
     order = Window.orderBy(F.xxhash64(F.lit(seed), F.col("date")), F.col("date"))
-    ranked = monthly.select("date", "sales", n.alias("_n"), F.row_number().over(order).alias("_r"))
-    checked = ranked.withColumn("_n", F.when(F.col("_n") >= 2, F.col("_n")).otherwise(
-        F.raise_error(F.lit("the monthly forecast needs at least two months")).cast("long")))
-    # Exact decimal arithmetic: ceil(0.2 * 15) is 3, not 4.
-    held = F.col("_r") <= F.ceil(F.col("_n").cast("decimal(20,0)") * F.lit(str(fraction)).cast("decimal(12,10)"))
-    return checked.select("date", "sales", held.alias("held_out"))
+    ranked = monthly.select("date", "sales", F.row_number().over(order).alias("_r"))
+    return ranked.select("date", "sales", (F.col("_r") <= F.lit(held_count)).alias("held_out"))
 
 
 def _features(df: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def describe_numeric(raw: DataFrame) -> DataFrame:
         quart = exact_quantiles(values.select(name), name, QUARTILES)
         # Both sides are single rows, matched on a constant key.
         one = F.lit(1).alias("_one")
-        row = moments.select("*", one).join(F.broadcast(quart.select("*", one)), "_one").select(
+        row = moments.select("*", one).join(F.broadcast(quart.select("*", one)), "_one", "left").select(
             F.lit(name).alias("column_name"), F.col("n").cast("long").alias("n"), "mean", "std",
             "min", "q25", "q50", "q75", "max")
         parts.append(row)

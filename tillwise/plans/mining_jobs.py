@@ -52,7 +52,7 @@ def future_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def month_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return forecast.month_split(monthly_model_input(spark, base_dir))
+    return forecast.month_split(monthly_model_input(spark, base_dir).persist())
 
 
 def _monthly_and_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
