@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.parsing import is_missing
 from tillwise.operators.clean import CLEANED_SHAPE_COLUMNS, classify_lines, scan_raw_lines
 from tillwise.operators.sequence import exact_quantiles
+from tillwise.session import new_run_folder
 from tillwise.sources.tables import BUSINESS_FIELDS, RAW_LINE_SCHEMA, conform
 
 
@@ -51,22 +52,30 @@ def numeric_values(raw: DataFrame) -> DataFrame:
 def describe_numeric(raw: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per numeric field.
 
-    Moments come from one aggregation; quartiles are exact order statistics
+    The typed values are written once below the checkpoint folder (one parse
+    of the raw lines, lineage cut); all
+    moments come from one aggregation; quartiles are exact order statistics
     found without gathering any column into one task.
     """
-    values = numeric_values(raw)
+    spark = raw.sparkSession
+    staged = f"{new_run_folder(spark, 'describe')}/values"
+    numeric_values(raw).write.parquet(staged)
+    values = spark.read.parquet(staged)
+    aggs = []
+    for name in NUMERIC_FIELDS:
+        aggs += [F.count(name).alias(f"{name}__n"), F.avg(name).alias(f"{name}__mean"),
+                 F.when(F.count(name) >= 2, F.stddev_samp(name)).alias(f"{name}__std"),
+                 F.min(name).alias(f"{name}__min"), F.max(name).alias(f"{name}__max")]
+    moments = values.agg(*aggs)
+    one = F.lit(1).alias("_one")
     parts = []
     for name in NUMERIC_FIELDS:
-        moments = values.agg(
-            F.count(name).alias("n"), F.avg(name).alias("mean"),
-            F.when(F.count(name) >= 2, F.stddev_samp(name)).alias("std"),
-            F.min(name).alias("min"), F.max(name).alias("max"))
         quart = exact_quantiles(values.select(name), name, QUARTILES)
         # Both sides are single rows, matched on a constant key.
-        one = F.lit(1).alias("_one")
         row = moments.select("*", one).join(F.broadcast(quart.select("*", one)), "_one", "left").select(
-            F.lit(name).alias("column_name"), F.col("n").cast("long").alias("n"), "mean", "std",
-            "min", "q25", "q50", "q75", "max")
+            F.lit(name).alias("column_name"), F.col(f"{name}__n").cast("long").alias("n"),
+            F.col(f"{name}__mean").alias("mean"), F.col(f"{name}__std").alias("std"),
+            F.col(f"{name}__min").alias("min"), "q25", "q50", "q75", F.col(f"{name}__max").alias("max"))
         parts.append(row)
     return reduce(DataFrame.unionByName, parts)
 
