@@ -34,3 +34,11 @@ def test_filters_and_pruning_reach_the_scans(spark, data_root):
     fact_scans = [line for line in df._jdf.queryExecution().sparkPlan().toString().splitlines()
                   if "FileScan parquet" in line and "sales_id" not in line and "fact_sales" in line]
     assert all("customer_name" not in line for line in fact_scans)
+
+
+def test_customer_aggregates_combine_before_the_shuffle(spark, data_root):
+    """A customer holding a large share of the facts is reduced on the map side."""
+    plan = _plan(mining_jobs.customer_features(spark, os.path.join(data_root, "sf0.001")))
+    assert "partial_sum" in plan and "partial_count" in plan
+    before_shuffle = plan.split("Exchange hashpartitioning(customer_id")[1]
+    assert "partial_sum" in before_shuffle

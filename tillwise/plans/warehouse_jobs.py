@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.operators import clean, warehouse
-from tillwise.session import new_run_folder
+from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.tables import Star, read_order_lines, read_star
 from tillwise.sources.warehouse_store import WarehouseStore
 
@@ -138,6 +138,7 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
         store.write_increment("quarantine", clean.rejected_lines(classified), load_id)
         store.write_increment("file_stats", file_stats(classified), load_id)
         store.commit(load_id, classified.select("file_name").distinct())
+        remove_run_folder(spark, staged_dir)
     rows = [(name, counts_before[name], added[name], counts_before[name] + added[name]) for name in counts_before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 

@@ -66,3 +66,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tillwise/{purpose}/{uuid.uuid4().hex}"
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run created with ``new_run_folder`` and has
+    finished reading; never called on a path that came from a caller."""
+    root = f"{checkpoint_root(spark)}/tillwise/"
+    if not path.startswith(root):
+        raise ValueError(f"refusing to remove {path}: not a run folder")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

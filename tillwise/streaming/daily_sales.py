@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tillwise.functions.money import exact_sum
 from tillwise.operators import clean
-from tillwise.session import new_run_folder
+from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.commit_log import CommitLog
 from tillwise.streaming.landing import landed_lines_stream, run_to_completion
 
@@ -38,10 +38,12 @@ def late_line_handler(spark: SparkSession, log: CommitLog, delay_days: int = DEF
         pending = batch.join(log.committed_files(), "file_name", "left_anti")
         # Stage the batch once; reading it back through the outer session also
         # restores adaptive execution, which micro-batch plans run without.
-        staged = f"{new_run_folder(spark, 'stream_batch')}/classified"
+        batch_folder = new_run_folder(spark, "stream_batch")
+        staged = f"{batch_folder}/classified"
         clean.classify_lines(pending).write.parquet(staged)
         classified = spark.read.parquet(staged)
         if classified.isEmpty():
+            remove_run_folder(spark, batch_folder)
             return
         pending = classified
         kept = clean.kept_lines(classified).select("row_id", "file_name", "landed_at", "order_date", "sales")
@@ -62,6 +64,7 @@ def late_line_handler(spark: SparkSession, log: CommitLog, delay_days: int = DEF
         log.write("late", tagged.filter(is_late).select("row_id", "file_name", "order_date", "watermark"), attempt)
         log.write("step_max", steps.select("landed_at", "step_max"), attempt)
         log.commit(attempt, batch_id, pending.select("file_name").distinct())
+        remove_run_folder(spark, batch_folder)
 
     return handle
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import exact_sum
 from tillwise.operators import clean
-from tillwise.session import new_run_folder
+from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.commit_log import CommitLog
 from tillwise.sources.tables import read_star
 from tillwise.streaming.landing import landed_lines_stream, run_to_completion
@@ -45,16 +45,19 @@ def run_summary_stream(spark: SparkSession, source: str, state_root: str, initia
     def handle(batch: DataFrame, batch_id: int) -> None:
         pending = batch.join(log.committed_files(), "file_name", "left_anti")
         # Stage the batch once and continue from the outer session (adaptive execution).
-        staged = f"{new_run_folder(spark, 'stream_batch')}/classified"
+        batch_folder = new_run_folder(spark, "stream_batch")
+        staged = f"{batch_folder}/classified"
         clean.classify_lines(pending).write.parquet(staged)
         classified = spark.read.parquet(staged)
         if classified.isEmpty():
+            remove_run_folder(spark, batch_folder)
             return
         partial = partial_of(classified)
         merged = upsert(log.latest(SUMMARY, schema), partial.select(*schema.fieldNames()), keys, sums)
         attempt = log.new_attempt()
         log.write(SUMMARY, merged.select(*schema.fieldNames()), attempt)
         log.commit(attempt, batch_id, classified.select("file_name").distinct())
+        remove_run_folder(spark, batch_folder)
 
     run_to_completion(landed_lines_stream(spark, source, max_files_per_trigger), handle, f"{state_root}/_source")
     return log
