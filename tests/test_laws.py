@@ -107,3 +107,37 @@ def test_load_and_ingest_account_for_every_line(spark, sf_dir):
     con = duck(sf_dir)
     merged = con.sql("SELECT count(*) FROM dim_customer").fetchall()[0][0] + load["dim_customer"].rows_added
     assert load["dim_customer"].rows_after == merged
+
+
+def test_linear_forecast_matches_numpy_least_squares(spark, sf_dir):
+    from tillwise.operators import forecast
+    monthly = mining_jobs.monthly_model_input(spark, sf_dir).persist()
+    split = forecast.month_split(monthly)
+    fit = forecast.forecast_linear(monthly, split)
+    train = monthly.join(split.filter("NOT held_out").select("date"), "date").toPandas()
+    x = train[["month", "year", "day_of_year", "quarter"]].to_numpy(dtype=float)
+    y = train["sales"].to_numpy(dtype=float)
+    xc, yc = x - x.mean(axis=0), y - y.mean()
+    beta = np.linalg.lstsq(xc, yc, rcond=None)[0]
+    intercept = y.mean() - x.mean(axis=0) @ beta
+    got = np.array([fit.coefficients[n] for n in ("month", "year", "day_of_year", "quarter")])
+    scale = np.abs(y).max()
+    pred_np = intercept + x @ beta
+    pred_spark = fit.intercept + x @ got
+    assert np.allclose(pred_spark, pred_np, atol=1e-6 * scale)
+
+
+def test_shared_mining_pass_equals_single_jobs(spark, sf_dir):
+    from tests.helpers import canonical
+    tables = mining_jobs.run_mining_tables(spark, read_star(spark, sf_dir))
+    pairs = {
+        "monthly_model_input": mining_jobs.monthly_model_input(spark, sf_dir),
+        "daily_history": mining_jobs.daily_history(spark, sf_dir),
+        "forecast_daily_trend": mining_jobs.forecast_daily_trend(spark, sf_dir),
+        "month_split": mining_jobs.month_split(spark, sf_dir),
+    }
+    for name, direct in pairs.items():
+        assert canonical(tuple(r) for r in tables[name].collect()) == canonical(tuple(r) for r in direct.collect()), name
+    seg = tables["customer_segmentation"].select("customer_id", "total_sales", "total_orders")
+    feats = mining_jobs.customer_features(spark, sf_dir)
+    assert canonical(tuple(r) for r in seg.collect()) == canonical(tuple(r) for r in feats.collect())
