@@ -187,3 +187,22 @@ def test_load_creates_an_empty_warehouse_first(spark, scratch):
     assert store.create_if_absent() == []
     assert sorted(r.sales_id for r in store.star().fact_sales.collect()) == [1, 2]
     assert [r.time_id for r in store.star().dim_time.collect()] == [1]
+
+
+def test_loaded_facts_carry_dates_that_prune_without_changing_reports(spark, scratch):
+    import datetime as dt2
+
+    from tillwise.operators import reports
+    write_base(spark, f"{scratch}/base")
+    store = WarehouseStore(spark, f"{scratch}/wh", f"{scratch}/base")
+    lines = [raw_line(1, "a.csv", T0, order_date="5/1/2023"), raw_line(2, "a.csv", T0, order_date="6/1/2025"),
+             raw_line(3, "b.csv", T0, order_date="7/1/2025", sales="1.25")]
+    load_batch(spark, store, spark.createDataFrame(lines, RAW_LINE_SCHEMA))
+    flt = reports.SalesFilter(start_date=dt2.date(2025, 1, 1))
+    dated = reports.filtered_detail(store.star(with_fact_dates=True), flt)
+    plain = reports.filtered_detail(store.star(), flt)
+    assert canonical(tuple(r) for r in dated.collect()) == canonical(tuple(r) for r in plain.collect())
+    assert dated.count() == 2
+    plan = dated._jdf.queryExecution().executedPlan().toString()
+    assert "IsNull(order_date)" in plan and "GreaterThanOrEqual(order_date,2025-01-01)" in plan
+    assert store.dated_facts().filter("order_date IS NOT NULL").count() == 3

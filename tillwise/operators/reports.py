@@ -35,9 +35,18 @@ WIDE_COLUMNS = (
 )
 
 
-def wide_sales_view(star: Star) -> DataFrame:
-    """Each fact with its product, customer and date-pair attributes (inner joins)."""
+def wide_sales_view(star: Star, fact_filter: Column | None = None) -> DataFrame:
+    """Each fact with its product, customer and date-pair attributes (inner joins).
+
+    Facts written by loads may carry their order date; ``fact_filter`` is then
+    applied to the fact scan before any join, where Parquet statistics can
+    skip whole row groups. The date pair's order date stays authoritative.
+    """
     f = star.fact_sales
+    if "order_date" in f.columns:
+        if fact_filter is not None:
+            f = f.filter(fact_filter)
+        f = f.drop("order_date")
     p = star.dim_product.select("product_id", "product_name", "category", "sub_category")
     c = star.dim_customer.select("customer_id", "customer_name", "segment", "region", "state", "city")
     t = star.dim_time.select("time_id", "order_date", "ship_date", "year", "month", "day")
@@ -61,6 +70,18 @@ class SalesFilter:
     start_date: dt.date | None = None
     end_date: dt.date | None = None
 
+    def fact_date_condition(self) -> Column | None:
+        """The date bounds for facts that carry their own (possibly null) order date."""
+        cond = None
+        for bound, op in ((self.start_date, "ge"), (self.end_date, "le")):
+            if bound is None:
+                continue
+            col = F.col("order_date")
+            test = col >= F.lit(bound) if op == "ge" else col <= F.lit(bound)
+            test = col.isNull() | test
+            cond = test if cond is None else cond & test
+        return cond
+
     def condition(self) -> Column:
         cond = F.col("order_date").isNotNull()
         for name in ("region", "state", "city"):
@@ -79,7 +100,7 @@ NO_FILTER = SalesFilter()
 
 def filtered_detail(star: Star, flt: SalesFilter = NO_FILTER) -> DataFrame:
     """The data-overview page: wide-view rows that pass the filter."""
-    return wide_sales_view(star).filter(flt.condition())
+    return wide_sales_view(star, flt.fact_date_condition()).filter(flt.condition())
 
 
 def _sales_by(wide: DataFrame, *keys: str) -> DataFrame:

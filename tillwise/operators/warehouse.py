@@ -91,9 +91,11 @@ def _expand_repeats(lines: DataFrame, count_col: str, index_col: str) -> DataFra
     return small.unionByName(big_rows)
 
 
-def new_facts(batch: DataFrame, merged_dim_time: DataFrame, next_sales_id: int) -> DataFrame:
+def new_facts(batch: DataFrame, merged_dim_time: DataFrame, next_sales_id: int,
+              keep_order_date: bool = False) -> DataFrame:
     """One fact per batch line with consecutive ``sales_id`` in row order and the
-    smallest ``time_id`` of its date pair."""
+    smallest ``time_id`` of its date pair. ``keep_order_date`` adds the line's
+    order date, which stored facts keep so date filters can skip row groups."""
     # Lines sharing a row_id are identical, so grouping by the whole line keeps one
     # row per row_id; a hash aggregate with map-side combine collapses repeats.
     lines = batch.groupBy("row_id", "order_id", "product_id", "customer_id", "ship_mode", "sales",
@@ -102,10 +104,11 @@ def new_facts(batch: DataFrame, merged_dim_time: DataFrame, next_sales_id: int)
     ordered = with_weight_before(lines, "row_id", "_copies", "_before")
     keyed = ordered.join(pair_key, ["order_date", "ship_date"], "left")
     expanded = _expand_repeats(keyed, "_copies", "_k")
+    extra = ["order_date"] if keep_order_date else []
     return expanded.select(
         (F.lit(next_sales_id) + F.col("_before") + F.col("_k")).cast("long").alias("sales_id"),
         "order_id", "product_id", "customer_id", F.col("time_id").cast("long"), "ship_mode",
-        F.col("sales").cast("double").alias("sales"))
+        F.col("sales").cast("double").alias("sales"), *extra)
 
 
 def append_fact_sales(fact_sales: DataFrame, batch: DataFrame, merged_dim_time: DataFrame) -> DataFrame:

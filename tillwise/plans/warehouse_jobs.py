@@ -117,9 +117,10 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
             rows.write.parquet(f"{staged_dir}/{name}")
             staged[name] = spark.read.parquet(f"{staged_dir}/{name}")
         merged_time = before.dim_time.unionByName(staged["dim_time"])
-        facts = warehouse.new_facts(batch, merged_time, _next(before.fact_sales, "sales_id"))
+        facts = warehouse.new_facts(batch, merged_time, _next(before.fact_sales, "sales_id"), keep_order_date=True)
         facts.write.parquet(f"{staged_dir}/fact_sales")
-        staged["fact_sales"] = spark.read.parquet(f"{staged_dir}/fact_sales")
+        dated_facts = spark.read.parquet(f"{staged_dir}/fact_sales")
+        staged["fact_sales"] = dated_facts.drop("order_date")
         if full_audit:
             after = Star(**{name: before.table(name).unionByName(staged[name]) for name in counts_before})
             audit = warehouse.warehouse_integrity_audit(after)
@@ -130,8 +131,11 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
             raise IntegrityError("load refused, key checks failed: " +
                                  ", ".join(f"{r.check_name}={r.violations}" for r in violations))
         load_id = uuid.uuid4().hex
-        for name in ("dim_customer", "dim_product", "dim_time", "fact_sales"):
+        for name in ("dim_customer", "dim_product", "dim_time"):
             store.write_increment(name, staged[name], load_id)
+        # Facts keep their order date, sorted within files, so Parquet row-group
+        # statistics let date-filtered reports skip old data.
+        store.write_increment("fact_sales", dated_facts.sortWithinPartitions("order_date"), load_id)
         added = _row_counts(staged)
         # Cleaned lines, quarantine and per-file counts of the same load.
         store.write_increment("cleaned_lines", batch, load_id)

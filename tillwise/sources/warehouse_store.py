@@ -78,8 +78,28 @@ class WarehouseStore:
         committed = self.commit_log().select("load_id").distinct()
         return conform(added.join(F.broadcast(committed), "load_id", "left_semi"), schema)
 
-    def star(self) -> Star:
-        return Star(**{name: self.table(name) for name in STAR_SCHEMAS})
+    def star(self, with_fact_dates: bool = False) -> Star:
+        """The committed star schema. ``with_fact_dates`` keeps the ``order_date``
+        that loaded facts carry (null for base facts), for row-group pruning."""
+        tables = {name: self.table(name) for name in STAR_SCHEMAS}
+        if with_fact_dates:
+            tables["fact_sales"] = self.dated_facts()
+        return Star(**tables)
+
+    def dated_facts(self) -> DataFrame:
+        schema = T.StructType(STAR_SCHEMAS["fact_sales"].fields + [T.StructField("order_date", T.DateType())])
+        if self.base_dir is not None:
+            base = read_parquet_table(self.spark, self.base_dir, "fact_sales", STAR_SCHEMAS["fact_sales"])
+            out = base.withColumn("order_date", F.lit(None).cast("date"))
+        else:
+            out = self.spark.createDataFrame([], schema)
+        path = self._path("fact_sales")
+        if _exists(self.spark, path):
+            added = self.spark.read.schema(T.StructType(schema.fields + [
+                T.StructField("load_id", T.StringType())])).parquet(path)
+            committed = self.commit_log().select("load_id").distinct()
+            out = out.unionByName(conform(added.join(F.broadcast(committed), "load_id", "left_semi"), schema))
+        return out
 
     def create_if_absent(self) -> list[str]:
         """Create empty star tables that neither a base warehouse nor an earlier
