@@ -12,13 +12,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE re-plans joins and coalesces partitions at
-# run time, splits skewed join partitions, and dates are read in UTC.
+# run time, splits skewed join partitions, dates are read in UTC, and Spark
+# removes checkpoint files once nothing references them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
