@@ -206,3 +206,4 @@ def test_loaded_facts_carry_dates_that_prune_without_changing_reports(spark, scr
     plan = dated._jdf.queryExecution().executedPlan().toString()
     assert "IsNull(order_date)" in plan and "GreaterThanOrEqual(order_date,2025-01-01)" in plan
     assert store.dated_facts().filter("order_date IS NOT NULL").count() == 3
+

@@ -6,6 +6,11 @@ a cleaned line whose order date is before its step's watermark is late: it is
 written to a side table instead of the daily totals. Each micro-batch adds
 per-day partial sums, its late lines and its per-step latest dates to a
 ``CommitLog``; the running result is the sum of the committed partials.
+
+Spark's built-in event-time watermark is not used for this job: it advances
+per micro-batch rather than per landing step, it only guarantees to keep data
+newer than the watermark (older rows may still be aggregated, as they are in
+update mode), and it has no side output for the rows it drops.
 """
 
 from __future__ import annotations
@@ -103,3 +108,4 @@ def stream_late_lines(spark: SparkSession, base_dir: str, delay_days: int = DEFA
     log = run_stream_daily_sales(spark, _landed_source(base_dir), new_run_folder(spark, "stream_daily_sales"),
                                  delay_days)
     return late_lines(log)
+
