@@ -207,3 +207,22 @@ def test_loaded_facts_carry_dates_that_prune_without_changing_reports(spark, scr
     assert "IsNull(order_date)" in plan and "GreaterThanOrEqual(order_date,2025-01-01)" in plan
     assert store.dated_facts().filter("order_date IS NOT NULL").count() == 3
 
+
+
+def test_stream_daily_sales_carries_the_watermark_across_micro_batches(spark, scratch):
+    import time
+    landing = f"{scratch}/landing"
+    _land(spark, landing, [raw_line(1, "a.csv", T0, order_date="10/3/2025", sales="5")])
+    time.sleep(1.1)
+    _land(spark, landing, [raw_line(2, "b.csv", T0 + dt.timedelta(days=1), order_date="1/3/2025", sales="2"),
+                           raw_line(3, "b.csv", T0 + dt.timedelta(days=1), order_date="1/1/2025", sales="7")])
+    time.sleep(1.1)
+    _land(spark, landing, [raw_line(4, "c.csv", T0 + dt.timedelta(days=2), order_date="20/1/2025", sales="1")])
+    split = daily_sales.run_stream_daily_sales(spark, landing, f"{scratch}/one_by_one", max_files_per_trigger=1)
+    whole = daily_sales.run_stream_daily_sales(spark, landing, f"{scratch}/whole")
+    assert split.records().select("step").distinct().count() == 3
+    for log in (split, whole):
+        totals = {r.order_date: r.lines for r in daily_sales.daily_totals(log).collect()}
+        assert totals == {dt.date(2025, 3, 10): 1, dt.date(2025, 3, 1): 1}
+        late = sorted((r.row_id, r.watermark) for r in daily_sales.late_lines(log).collect())
+        assert late == [(3, dt.date(2025, 2, 8)), (4, dt.date(2025, 2, 8))]

@@ -85,11 +85,16 @@ def late_lines(log: CommitLog) -> DataFrame:
 
 
 def run_stream_daily_sales(spark: SparkSession, source: str, state_root: str,
-                           delay_days: int = DEFAULT_DELAY_DAYS) -> CommitLog:
-    """Process every landed file under ``source`` not yet processed into ``state_root``."""
+                           delay_days: int = DEFAULT_DELAY_DAYS,
+                           max_files_per_trigger: int | None = None) -> CommitLog:
+    """Process every landed file under ``source`` not yet processed into ``state_root``.
+
+    Files sharing a landing time must reach the same micro-batch to form one
+    step; leave ``max_files_per_trigger`` unset unless landing times are distinct.
+    """
     log = CommitLog(spark, state_root)
-    run_to_completion(landed_lines_stream(spark, source), late_line_handler(spark, log, delay_days),
-                      f"{state_root}/_source")
+    run_to_completion(landed_lines_stream(spark, source, max_files_per_trigger),
+                      late_line_handler(spark, log, delay_days), f"{state_root}/_source")
     return log
 
 
