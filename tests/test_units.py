@@ -306,3 +306,23 @@ def test_daily_trend_line(spark):
     ordinal = forecast.daily_history(spark.createDataFrame([(D(2017, 11, 8), 1.0)],
                                                            "order_date date, total_sales double"))
     assert ordinal.first().order_date_ordinal == 736641
+
+
+def test_ship_delay_quartiles_match_numpy(spark):
+    rng = random.Random(3)
+    rows = []
+    for mode, n in (("Standard Class", 57), ("Same Day", 1), ("First Class", 8)):
+        for _ in range(n):
+            od = D(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 300))
+            rows.append((mode, od, od + dt.timedelta(days=rng.randint(-3, 9))))
+    rows.append((None, D(2024, 1, 1), D(2024, 1, 2)))
+    wide = spark.createDataFrame(rows, "ship_mode string, order_date date, ship_date date").repartition(3)
+    got = {r.ship_mode: r for r in reports.ship_delay_by_mode(wide).collect()}
+    assert set(got) == {"Standard Class", "Same Day", "First Class"}
+    for mode in got:
+        delays = np.array([(s - o).days for m, o, s in rows if m == mode], dtype=float)
+        r = got[mode]
+        assert r.n == len(delays) and r.mean == pytest.approx(delays.mean())
+        assert (r.min, r.max) == (delays.min(), delays.max())
+        for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+            assert r[name] == pytest.approx(float(np.quantile(delays, p)))

@@ -304,6 +304,39 @@ def date_bounds(wide: DataFrame) -> DataFrame:
         F.max("order_date").alias("max_date"))
 
 
+def ship_delay_by_mode(wide: DataFrame) -> DataFrame:
+    """Days from order to ship per ship mode: count, mean, extremes and quartiles
+    (interpolated between order statistics at p(n-1)); ships dated before their
+    orders count as negative days.
+
+    Delays are whole days in a narrow range, so each mode is reduced to a
+    histogram of (delay, lines) before any shuffle; quartiles are read from
+    running counts over that histogram, exactly, however many lines a mode has.
+    """
+    delays = wide.filter(F.col("ship_mode").isNotNull() & F.col("order_date").isNotNull()
+                         & F.col("ship_date").isNotNull()).select(
+        "ship_mode", F.datediff("ship_date", "order_date").alias("delay"))
+    hist = delays.groupBy("ship_mode", "delay").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy("ship_mode").orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("upto", F.sum("c").over(running))
+    n = F.sum("c")
+    aggs = [n.alias("n"), (F.sum(F.col("c") * F.col("delay")) / n).alias("mean"),
+            F.min("delay").alias("min"), F.max("delay").alias("max")]
+    per_mode = hist.withColumn("n_all", F.sum("c").over(Window.partitionBy("ship_mode")))
+    for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+        pos = F.lit(p) * (F.col("n_all") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        per_mode = per_mode.withColumn(f"{name}_pos", pos).withColumn(
+            f"{name}_lo", F.when(F.col("upto") > lo, F.col("delay"))).withColumn(
+            f"{name}_hi", F.when(F.col("upto") > hi, F.col("delay")))
+        value = F.min(f"{name}_lo") + (F.min(f"{name}_hi") - F.min(f"{name}_lo")) * (
+            F.first(f"{name}_pos") - F.floor(F.first(f"{name}_pos")))
+        aggs.append(value.cast("double").alias(name))
+    out = per_mode.groupBy("ship_mode").agg(*aggs)
+    return out.select("ship_mode", F.col("n").cast("long"), F.col("mean").cast("double"),
+                      F.col("min").cast("int"), "q25", "q50", "q75", F.col("max").cast("int"))
+
+
 def has_rows(df: DataFrame) -> bool:
     """True when the selection is not empty (reads at most one row)."""
     return not df.isEmpty()

@@ -38,6 +38,14 @@ SELECT state, {_SUM} AS sales FROM filtered WHERE state IS NOT NULL GROUP BY sta
 SALES_BY_SEGMENT_SQL = _FILTERED + f"""
 SELECT segment, {_SUM} AS sales FROM filtered WHERE segment IS NOT NULL GROUP BY segment"""
 
+SHIP_DELAY_BY_MODE_SQL = _FILTERED + """
+, d AS (SELECT ship_mode, date_diff('day', order_date, ship_date) AS delay FROM filtered
+        WHERE ship_mode IS NOT NULL AND ship_date IS NOT NULL)
+SELECT ship_mode, count(*) AS n, avg(delay) AS mean, CAST(min(delay) AS INTEGER) AS min,
+       quantile_cont(delay, 0.25) AS q25, quantile_cont(delay, 0.5) AS q50, quantile_cont(delay, 0.75) AS q75,
+       CAST(max(delay) AS INTEGER) AS max
+FROM d GROUP BY ship_mode"""
+
 SALES_BY_PRODUCT_NAME_SQL = _FILTERED + f"""
 SELECT product_name, {_SUM} AS sales FROM filtered WHERE product_name IS NOT NULL GROUP BY product_name"""
 

@@ -74,6 +74,10 @@ def sales_by_segment(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_F
     return reports.sales_by_segment(_view(spark, base_dir, flt))
 
 
+def ship_delay_by_mode(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return reports.ship_delay_by_mode(_view(spark, base_dir, flt))
+
+
 def sales_by_product_name(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return reports.sales_by_product_name(_view(spark, base_dir, flt))
 
