@@ -13,7 +13,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8",
+    session = build_session("local[*]", conf={"spark.sql.shuffle.partitions": "8",
                                               "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     # Tests run locally, so a fresh local folder stands in for the shared checkpoint folder.

@@ -10,6 +10,7 @@ from tests.helpers import canonical
 from tillwise.operators import clean
 from tillwise.plans import cleaning_jobs
 from tillwise.sources.csv_io import read_landed_csv
+from tillwise.sources.tables import read_order_lines
 from tillwise.plans.warehouse_jobs import IntegrityError, load_batch
 from tillwise.sources.tables import (
     DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, DIM_TIME_SCHEMA, FACT_SALES_SCHEMA, RAW_LINE_SCHEMA,
@@ -226,3 +227,14 @@ def test_stream_daily_sales_carries_the_watermark_across_micro_batches(spark, sc
         assert totals == {dt.date(2025, 3, 10): 1, dt.date(2025, 3, 1): 1}
         late = sorted((r.row_id, r.watermark) for r in daily_sales.late_lines(log).collect())
         assert late == [(3, dt.date(2025, 2, 8)), (4, dt.date(2025, 2, 8))]
+
+
+def test_command_line_report_and_clean(spark, scratch, data_root, capsys):
+    from tillwise.__main__ import main
+    main(["report", "top_products", "--tables", f"{data_root}/sf0.001", "--region", "West",
+          "--out", f"{scratch}/top"])
+    assert spark.read.parquet(f"{scratch}/top").columns == ["rank", "product_name", "sales"]
+    main(["clean", "--tables", f"{data_root}/sf0.001", "--out", f"{scratch}/clean"])
+    assert "cleaned" in capsys.readouterr().out
+    assert spark.read.parquet(f"{scratch}/clean/cleaned_lines").count() + \
+        spark.read.parquet(f"{scratch}/clean/quarantine").count() == read_order_lines(spark, f"{data_root}/sf0.001").count()
