@@ -141,3 +141,12 @@ def test_shared_mining_pass_equals_single_jobs(spark, sf_dir):
     seg = tables["customer_segmentation"].select("customer_id", "total_sales", "total_orders")
     feats = mining_jobs.customer_features(spark, sf_dir)
     assert canonical(tuple(r) for r in seg.collect()) == canonical(tuple(r) for r in feats.collect())
+
+
+def test_segment_drift_lists_exactly_the_changed_customers(spark, sf_dir):
+    drift = mining_jobs.segment_drift(spark, sf_dir).collect()
+    assert all(r.old_cluster != r.new_cluster for r in drift)
+    before = {r.customer_id: r.cluster for r in mining_jobs.customer_segmentation(spark, sf_dir).collect()}
+    for r in drift:
+        assert before.get(r.customer_id) == r.old_cluster
+        assert r.new_cluster is None or r.new_cluster in (0, 1, 2)

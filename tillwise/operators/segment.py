@@ -118,3 +118,16 @@ def segment_profile(segmented: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.avg("total_sales").alias("mean_sales"),
         F.avg("total_orders").alias("mean_orders"), F.avg("z_sales").alias("centre_z_sales"),
         F.avg("z_orders").alias("centre_z_orders"))
+
+
+def segment_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers whose segment differs between two segmentations (clusters are
+    numbered by mean sales in both, so numbers are comparable); customers new in
+    ``after`` appear with a null old cluster."""
+    old = before.select("customer_id", F.col("cluster").alias("old_cluster"),
+                        F.col("total_sales").alias("old_total_sales"))
+    new = after.select("customer_id", F.col("cluster").alias("new_cluster"),
+                       F.col("total_sales").alias("new_total_sales"))
+    both = old.join(new, "customer_id", "full")
+    return both.filter(~F.col("old_cluster").eqNullSafe(F.col("new_cluster"))).select(
+        "customer_id", "old_cluster", "new_cluster", "old_total_sales", "new_total_sales")

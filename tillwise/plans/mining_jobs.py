@@ -39,6 +39,22 @@ def segment_profile(spark: SparkSession, base_dir: str, k: int = 3, seed: int =
     return segment.segment_profile(segment.segment_customers(scaled, k, seed))
 
 
+def segment_drift(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Segment changes caused by merging the landed lines under ``base_dir`` into
+    its warehouse: customers segmented before and after the merge."""
+    from tillwise.operators import clean, warehouse
+    from tillwise.sources.tables import read_order_lines
+    star = _star(spark, base_dir)
+    batch = clean.clean_orders(read_order_lines(spark, base_dir))
+    merged_time = warehouse.merge_dim_time(star.dim_time, batch)
+    facts = star.fact_sales.unionByName(warehouse.append_fact_sales(star.fact_sales, batch, merged_time))
+    after = Star(warehouse.merge_dim_customer(star.dim_customer, batch),
+                 warehouse.merge_dim_product(star.dim_product, batch), merged_time, facts)
+    old = segment.customer_segmentation(segment.customer_features(reports.wide_sales_view(star)), k, seed)
+    new = segment.customer_segmentation(segment.customer_features(reports.wide_sales_view(after)), k, seed)
+    return segment.segment_drift(old, new)
+
+
 def mining_input(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.mining_input(_star(spark, base_dir))
 
