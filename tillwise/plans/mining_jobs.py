@@ -50,9 +50,15 @@ def segment_drift(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 42
     facts = star.fact_sales.unionByName(warehouse.append_fact_sales(star.fact_sales, batch, merged_time))
     after = Star(warehouse.merge_dim_customer(star.dim_customer, batch),
                  warehouse.merge_dim_product(star.dim_product, batch), merged_time, facts)
-    old = segment.customer_segmentation(segment.customer_features(reports.wide_sales_view(star)), k, seed)
-    new = segment.customer_segmentation(segment.customer_features(reports.wide_sales_view(after)), k, seed)
-    return segment.segment_drift(old, new)
+    # Features are written once (lineage cut): scaling and k-means read them
+    # several times, and the merged warehouse is costly to recompute.
+    folder = new_run_folder(spark, "segment_drift")
+    segmented = []
+    for name, state in (("before", star), ("after", after)):
+        segment.customer_features(reports.wide_sales_view(state)).write.parquet(f"{folder}/{name}")
+        feats = spark.read.parquet(f"{folder}/{name}")
+        segmented.append(segment.customer_segmentation(feats, k, seed))
+    return segment.segment_drift(*segmented)
 
 
 def mining_input(spark: SparkSession, base_dir: str) -> DataFrame:
