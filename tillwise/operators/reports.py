@@ -304,6 +304,23 @@ def date_bounds(wide: DataFrame) -> DataFrame:
         F.max("order_date").alias("max_date"))
 
 
+def category_growth(wide: DataFrame) -> DataFrame:
+    """Sales per (category, region, order year) with the previous year's sales and
+    the relative change; the change is null without a previous year or when the
+    previous year's sales are 0. The window runs over one row per year of each
+    category and region."""
+    agg = _sales_by(wide, "category", "region", "year")
+    prev_year = Window.partitionBy("category", "region").orderBy("year")
+    prev = F.lag("sales_dec").over(prev_year)
+    prev_y = F.lag("year").over(prev_year)
+    out = agg.select("category", "region", "year", "sales_dec",
+                     F.when(prev_y == F.col("year") - 1, prev).alias("prev_dec"))
+    return out.select("category", "region", "year", F.col("sales_dec").cast("double").alias("sales"),
+                      F.col("prev_dec").cast("double").alias("previous_sales"),
+                      F.try_divide(F.col("sales_dec").cast("double") - F.col("prev_dec").cast("double"),
+                                   F.col("prev_dec").cast("double")).alias("growth"))
+
+
 def ship_delay_by_mode(wide: DataFrame) -> DataFrame:
     """Days from order to ship per ship mode: count, mean, extremes and quartiles
     (interpolated between order statistics at p(n-1)); ships dated before their

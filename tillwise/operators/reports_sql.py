@@ -38,6 +38,15 @@ SELECT state, {_SUM} AS sales FROM filtered WHERE state IS NOT NULL GROUP BY sta
 SALES_BY_SEGMENT_SQL = _FILTERED + f"""
 SELECT segment, {_SUM} AS sales FROM filtered WHERE segment IS NOT NULL GROUP BY segment"""
 
+# Sales per category, region and year with the previous year's sales and growth.
+CATEGORY_GROWTH_SQL = _FILTERED + """
+, agg AS (SELECT category, region, year, coalesce(sum(CAST(sales AS DECIMAL(18,4))), 0) AS s FROM filtered
+          WHERE category IS NOT NULL AND region IS NOT NULL AND year IS NOT NULL GROUP BY category, region, year)
+SELECT a.category, a.region, a.year, CAST(a.s AS DOUBLE) AS sales, CAST(p.s AS DOUBLE) AS previous_sales,
+       CASE WHEN p.s IS NULL OR p.s = 0 THEN NULL
+            ELSE (CAST(a.s AS DOUBLE) - CAST(p.s AS DOUBLE)) / CAST(p.s AS DOUBLE) END AS growth
+FROM agg a LEFT JOIN agg p ON p.category = a.category AND p.region = a.region AND p.year = a.year - 1"""
+
 SHIP_DELAY_BY_MODE_SQL = _FILTERED + """
 , d AS (SELECT ship_mode, date_diff('day', order_date, ship_date) AS delay FROM filtered
         WHERE ship_mode IS NOT NULL AND ship_date IS NOT NULL)
