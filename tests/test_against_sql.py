@@ -20,6 +20,7 @@ CASES = {
     "sales_by_segment": (report_jobs.sales_by_segment, reports_sql.SALES_BY_SEGMENT_SQL),
     "ship_delay_by_mode": (report_jobs.ship_delay_by_mode, reports_sql.SHIP_DELAY_BY_MODE_SQL),
     "category_growth": (report_jobs.category_growth, reports_sql.CATEGORY_GROWTH_SQL),
+    "repeat_customers": (report_jobs.repeat_customers, reports_sql.REPEAT_CUSTOMERS_SQL),
     "region_sales_share": (report_jobs.region_sales_share, reports_sql.REGION_SALES_SHARE_SQL),
     "category_sales_share": (report_jobs.category_sales_share, reports_sql.CATEGORY_SALES_SHARE_SQL),
     "daily_sales": (report_jobs.daily_sales, reports_sql.DAILY_SALES_SQL),

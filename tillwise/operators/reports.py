@@ -304,6 +304,20 @@ def date_bounds(wide: DataFrame) -> DataFrame:
         F.max("order_date").alias("max_date"))
 
 
+def repeat_customers(wide: DataFrame) -> DataFrame:
+    """Per (region, order year): customers with sales lines, how many of them
+    bought in more than one month of that year, and that share. One partially
+    aggregated pass to (region, year, customer, month), then per customer."""
+    keyed = wide.filter(F.col("region").isNotNull() & F.col("year").isNotNull()
+                        & F.col("customer_id").isNotNull() & F.col("month").isNotNull())
+    months = keyed.groupBy("region", "year", "customer_id", "month").agg(F.count(F.lit(1)).alias("_l"))
+    per_customer = months.groupBy("region", "year", "customer_id").agg(F.count(F.lit(1)).alias("_m"))
+    out = per_customer.groupBy("region", "year").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_m") > 1).alias("repeat_customers"))
+    return out.select("region", "year", "customers", "repeat_customers",
+                      (F.col("repeat_customers") / F.col("customers")).alias("repeat_share"))
+
+
 def category_growth(wide: DataFrame) -> DataFrame:
     """Sales per (category, region, order year) with the previous year's sales and
     the relative change; the change is null without a previous year or when the

@@ -38,6 +38,15 @@ SELECT state, {_SUM} AS sales FROM filtered WHERE state IS NOT NULL GROUP BY sta
 SALES_BY_SEGMENT_SQL = _FILTERED + f"""
 SELECT segment, {_SUM} AS sales FROM filtered WHERE segment IS NOT NULL GROUP BY segment"""
 
+# Customers per region and year, and those who bought in more than one month.
+REPEAT_CUSTOMERS_SQL = _FILTERED + """
+, per AS (SELECT region, year, customer_id, count(DISTINCT month) AS m FROM filtered
+          WHERE region IS NOT NULL AND year IS NOT NULL AND customer_id IS NOT NULL AND month IS NOT NULL
+          GROUP BY region, year, customer_id)
+SELECT region, year, count(*) AS customers, count(*) FILTER (WHERE m > 1) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE m > 1) AS DOUBLE) / count(*) AS repeat_share
+FROM per GROUP BY region, year"""
+
 # Sales per category, region and year with the previous year's sales and growth.
 CATEGORY_GROWTH_SQL = _FILTERED + """
 , agg AS (SELECT category, region, year, coalesce(sum(CAST(sales AS DECIMAL(18,4))), 0) AS s FROM filtered

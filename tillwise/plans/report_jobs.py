@@ -74,6 +74,10 @@ def sales_by_segment(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_F
     return reports.sales_by_segment(_view(spark, base_dir, flt))
 
 
+def repeat_customers(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    return reports.repeat_customers(_view(spark, base_dir, flt))
+
+
 def category_growth(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
     return reports.category_growth(_view(spark, base_dir, flt))
 
