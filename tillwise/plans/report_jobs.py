@@ -158,7 +158,8 @@ DASHBOARD_PAGES = {
     "home": ("home_headline", "sales_by_category", "sales_by_region", "region_sales_share",
              "category_sales_share", "top_products"),
     "data_overview": ("filtered_detail",),
-    "sales_trends": ("sales_by_category", "sales_by_region", "region_sales_share", "daily_sales"),
+    "sales_trends": ("sales_by_category", "sales_by_region", "region_sales_share", "daily_sales",
+                     "category_growth"),
     "category_analysis": ("sales_by_category", "sales_by_sub_category"),
     "product_analysis": ("top_product_per_city", "top_products", "sales_by_category",
                          "category_sales_share"),
@@ -207,6 +208,7 @@ def dashboard_tables(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_F
         "category_sales_share": reports.category_sales_share(cube),
         "daily_sales": reports.daily_sales(cube),
         "monthly_sales": reports.monthly_sales(cube),
+        "category_growth": reports.category_growth(cube),
         "top_product_per_city": reports.top_product_per_city(cube),
         "top_products": reports.top_products(cube),
         "states_ranked": reports.states_ranked(cube),
