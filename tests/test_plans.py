@@ -42,3 +42,19 @@ def test_customer_aggregates_combine_before_the_shuffle(spark, data_root):
     assert "partial_sum" in plan and "partial_count" in plan
     before_shuffle = plan.split("Exchange hashpartitioning(customer_id")[1]
     assert "partial_sum" in before_shuffle
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tests.helpers import canonical
+    from tillwise.operators import reports
+    from tillwise.sources.tables import Star, read_star
+    star = read_star(spark, os.path.join(data_root, "odd"))
+    shuffled = Star(star.dim_customer.repartition(3), star.dim_product.repartition(5),
+                    star.dim_time.repartition(2), star.fact_sales.repartition(13).orderBy(F.rand(7)))
+    for op in (reports.home_headline, reports.top_product_per_city, reports.states_ranked,
+               reports.category_growth, reports.ship_delay_by_mode, reports.repeat_customers):
+        a = op(reports.wide_sales_view(star)).collect()
+        b = op(reports.wide_sales_view(shuffled)).collect()
+        assert canonical(tuple(r) for r in a) == canonical(tuple(r) for r in b), op.__name__
