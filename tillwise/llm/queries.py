@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import mixing, sharding, token_codec, token_counts, token_files
+from tillwise.llm import (hamming_search, language_id, mixing, product_search, sharding, token_codec, token_counts,
+                          token_files, toxicity)
 from tillwise.session import new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -55,3 +56,35 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix of 150 % of the corpus takes."""
     return mixing.mix_sources(_table(spark, base_dir, "documents"))
+
+
+def _held_out() -> F.Column:
+    """A quarter of the documents, which no model learns labels from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the documents that are not held out."""
+    docs = _table(spark, base_dir, "documents")
+    model = language_id.learn_languages(docs.filter(~_held_out()))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "switches")
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels that are not held out."""
+    docs = _table(spark, base_dir, "documents")
+    model = toxicity.learn_toxicity(docs, _table(spark, base_dir, "labels").filter(~_held_out()))
+    found = toxicity.score_texts(docs, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "score",
+                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest rows found for every twentieth embedding."""
+    return hamming_search.nearest_by_codes(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 largest integer inner products of every twentieth embedding with all others."""
+    return product_search.largest_products(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
