@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import (hamming_search, language_id, mixing, product_search, sharding, token_codec, token_counts,
-                          token_files, toxicity)
+from tillwise.llm import (hamming_search, language_id, mixing, product_search, sharding, similar_texts, token_codec,
+                          token_counts, token_files, toxicity)
 from tillwise.session import new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -23,19 +23,20 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def _tokenizer() -> str:
+def tokenizer_path() -> str:
+    """The word-level BPE tokenizer that the corpus is encoded with."""
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
 def token_count_per_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
-    return token_counts.count_tokens(_table(spark, base_dir, "documents"), _tokenizer())
+    return token_counts.count_tokens(_table(spark, base_dir, "documents"), tokenizer_path())
 
 
 def encoded_document_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    encoded = token_codec.encode_texts(_table(spark, base_dir, "documents"), _tokenizer())
-    decoded = token_codec.decode_ids(encoded, _tokenizer())
+    encoded = token_codec.encode_texts(_table(spark, base_dir, "documents"), tokenizer_path())
+    decoded = token_codec.decode_ids(encoded, tokenizer_path())
     return decoded.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -44,7 +45,7 @@ def encoded_document_digests(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents as token files, each document ended by id 2, and read them back."""
     folder = new_run_folder(spark, "token-files")
-    parts = token_files.write_token_files(_table(spark, base_dir, "documents"), _tokenizer(), folder, end_id=2)
+    parts = token_files.write_token_files(_table(spark, base_dir, "documents"), tokenizer_path(), folder, end_id=2)
     return token_files.read_token_files(parts, folder)
 
 
@@ -88,3 +89,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 largest integer inner products of every twentieth embedding with all others."""
     return product_search.largest_products(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's class of near copies (similarity 0.8 or more) and its number of links."""
+    return similar_texts.similar_texts(_table(spark, base_dir, "documents"))
