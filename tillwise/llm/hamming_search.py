@@ -20,7 +20,7 @@ from tillwise.llm.vector_blocks import as_matrix, finite_vectors, search_blocks
 #: Vectors that the rotation and the radius are learned from, at most.
 SAMPLE_ROWS = 4096
 #: Share of true neighbours in the sample that the radius must hold.
-WITHIN = 0.99
+WITHIN = 0.95
 DISTANCE = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None, :])
 
 
@@ -105,11 +105,14 @@ def nearest_by_codes(table: DataFrame, is_query: Column, k: int = 20, id_col: st
                 enough = np.bincount(q, minlength=len(ids)) >= min(k, len(block_ids) - 1)
                 if radius >= 8 * stored.shape[1]:
                     enough[:] = True
-                done = enough[q]
-                q, row = q[done], row[done]
-                score = np.concatenate([np.einsum("ij,ij->i", asked[q[i:i + 65536]], block[row[i:i + 65536]])
-                                        for i in range(0, len(q), 65536)] or [np.zeros(0)])
-                hits.append((ids[q], block_ids[row], score))
+                bounds = np.searchsorted(q, np.arange(len(ids) + 1))
+                for i in waiting[enough[waiting]]:
+                    near = row[bounds[i]:bounds[i + 1]]
+                    score = block[near] @ asked[i]
+                    if len(score) > k:  # all that tie with the last of the best go on
+                        best = score >= np.partition(score, -k)[-k]
+                        near, score = near[best], score[best]
+                    hits.append((np.full(len(near), ids[i]), block_ids[near], score))
                 waiting, radius = waiting[~enough[waiting]], radius + 8
         return tuple(np.concatenate(x) for x in zip(*hits))
 
