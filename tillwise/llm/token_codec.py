@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.llm.text_batches import map_texts
-from tillwise.llm.word_pieces import TextEncoder, checked_spec
+from tillwise.llm.word_pieces import checked_spec, encoder_of
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -23,7 +23,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, carry: tuple[str, ...] =
     readable by every executor.
     """
     def make():
-        encoder = TextEncoder(tokenizer_path)
+        encoder = encoder_of(tokenizer_path)
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             found = encoder.encode(texts.to_pylist())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.text_batches import map_texts
-from tillwise.llm.word_pieces import ASCII_PIECE, TextEncoder
+from tillwise.llm.word_pieces import ASCII_PIECE, encoder_of
 from tillwise.session import checkpoint_root
 
 PLACE = [("text_key", pa.string()), ("chunk", pa.int32()), ("start", pa.int64()), ("tail_from", pa.int64())]
@@ -47,7 +47,7 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 def _encode_chunks(chunks: DataFrame, tokenizer_path: str, overlap: int) -> DataFrame:
     """Token count and possible seams of every chunk, without its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_path)
+        encoder = encoder_of(tokenizer_path)
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 1 << 1
     huge = F.char_length("text") > chunk_chars
 
     def make():
-        encoder = TextEncoder(tokenizer_path)
+        encoder = encoder_of(tokenizer_path)
         return lambda texts: [pa.array([len(ids) // 4 for ids in encoder.encode(texts.to_pylist())], pa.int64())]
 
     fitting = map_texts(rows.filter(~huge), make, "n_tokens long", ("doc_id", "n_bytes"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.text_batches import bounded_slices
-from tillwise.llm.word_pieces import TextEncoder
+from tillwise.llm.word_pieces import encoder_of
 from tillwise.session import checkpoint_root
 
 
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = encoder_of(tokenizer_path), TaskContext.get().partitionId()
         most = np.iinfo(id_type).max
         names = [os.path.join(folder, f"{kind}-{part:05d}.bin") for kind in ("ids", "offsets", "docs")]
         drafts = [f"{name}.{uuid.uuid4().hex}" for name in names]

@@ -4,14 +4,15 @@ Two neighbouring bytes that never stand side by side inside any vocabulary
 token mark a certain cut: no merge can join them. White space is such a
 boundary throughout, as are some pairs inside words. The fragments between
 cuts are encoded independently of each other, many at once, and their ids are
-put together again. Fragments repeat far more often than texts, so each task
-remembers the ids of the pieces it has met.
+put together again. Fragments repeat far more often than texts, so each worker
+remembers the ids of the pieces it has met, from one task to the next.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,7 +25,7 @@ ASCII_PIECE = re.compile(r"[^ \t\n\r\f\v]+")
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Pieces without these characters are in normal form but for letter case.
 UNUSUAL = "[^!-~\u00c0-\u012f\u0131-\u024f]"
-#: Pieces that a task remembers; when there are more, it starts afresh.
+#: Pieces that a worker remembers; when there are more, it starts afresh.
 REMEMBERED = 600_000
 #: Symbols in a fragment that is merged together with others; the library takes longer ones.
 LONGEST = 64
@@ -212,3 +213,9 @@ class TextEncoder:
         cut = [self.pieces(t) for t in texts]
         self.learn(set(chain.from_iterable(cut)))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> TextEncoder:
+    """The worker's encoder for a tokenizer file."""
+    return TextEncoder(path)
