@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 #: Bytes of text that a function gets at once; a longer text comes alone.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
-def bounded_slices(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut a batch where its texts add up to ``BATCH_BYTES``."""
+def bounded_slices(batch: pa.RecordBatch, texts: pa.Array,
+                   limit: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut a batch where its texts add up to ``limit`` bytes."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.Array], list]], results: str,
-              carry: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:
+              carry: tuple[str, ...] = ("doc_id",), text_col: str = "text", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The columns ``carry`` of every row, followed by ``results`` (a DDL string).
 
     ``make`` is called once per task and returns a function from an Arrow array
@@ -43,7 +44,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.Array], list]], r
         apply = make()
         for whole in batches:
             texts = pc.fill_null(whole.column(len(kept)), "")
-            for batch, part in bounded_slices(whole, texts):
+            for batch, part in bounded_slices(whole, texts, batch_bytes):
                 columns = [batch.column(i) for i in range(len(kept))]
                 yield pa.RecordBatch.from_arrays(
                     columns + [x if isinstance(x, pa.Array) else pa.array(x) for x in apply(part)],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwise.llm.text_batches import map_texts
-from tillwise.llm.word_pieces import checked_spec, encoder_of
+from tillwise.llm.word_pieces import BATCH_BYTES, checked_spec, encoder_of
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -33,7 +33,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, carry: tuple[str, ...] =
 
         return encode
 
-    return map_texts(docs, make, "ids array<int>", carry)
+    return map_texts(docs, make, "ids array<int>", carry, batch_bytes=BATCH_BYTES)
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise.llm.text_batches import map_texts
-from tillwise.llm.word_pieces import ASCII_PIECE, encoder_of
+from tillwise.llm.word_pieces import ASCII_PIECE, BATCH_BYTES, encoder_of
 from tillwise.session import checkpoint_root
 
 PLACE = [("text_key", pa.string()), ("chunk", pa.int32()), ("start", pa.int64()), ("tail_from", pa.int64())]
@@ -99,7 +99,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 1 << 1
         encoder = encoder_of(tokenizer_path)
         return lambda texts: [pa.array([len(ids) // 4 for ids in encoder.encode(texts.to_pylist())], pa.int64())]
 
-    fitting = map_texts(rows.filter(~huge), make, "n_tokens long", ("doc_id", "n_bytes"))
+    fitting = map_texts(rows.filter(~huge), make, "n_tokens long", ("doc_id", "n_bytes"), batch_bytes=BATCH_BYTES)
     keyed = rows.filter(huge).withColumn("text_key", F.sha2("text", 256))
     waiting, counted = keyed, None
     checkpoint_root(docs.sparkSession)

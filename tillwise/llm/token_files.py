@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.text_batches import bounded_slices
-from tillwise.llm.word_pieces import encoder_of
+from tillwise.llm.word_pieces import BATCH_BYTES, encoder_of
 from tillwise.session import checkpoint_root
 
 
@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         with ids_file, offsets_file, docs_file:
             offsets_file.write(np.int64(0).astype("<i8").tobytes())
             for whole in batches:
-                for batch, texts in bounded_slices(whole, whole.column(1)):
+                for batch, texts in bounded_slices(whole, whole.column(1), BATCH_BYTES):
                     end = np.uint32(end_id).astype("<u4").tobytes()
                     found = [ids + end for ids in encoder.encode(texts.to_pylist())]
                     ids = np.frombuffer(b"".join(found), "<u4")
