@@ -114,7 +114,7 @@ def test_stream_daily_sales_watermark_and_replay(spark, scratch):
     assert late == [(3, "b.csv", dt.date(2025, 1, 1), dt.date(2025, 2, 8))]
     # Replaying a processed micro-batch, as after a stop before the source checkpoint, changes nothing.
     handler = daily_sales.late_line_handler(spark, log)
-    handler(spark.read.schema(RAW_LINE_SCHEMA).parquet(landing), 99)
+    handler(spark.read.schema(RAW_LINE_SCHEMA).parquet(landing), 0)
     again = {r.order_date: (r.sales, r.lines) for r in daily_sales.daily_totals(log).collect()}
     assert again == totals and daily_sales.late_lines(log).count() == 1
     with_all = daily_sales.daily_totals(log).agg(F.sum("lines")).first()[0] + daily_sales.late_lines(log).count()

@@ -2,11 +2,10 @@
 
 Sales are stored as doubles with at most four decimals. A sum converts each
 value to an exact ``decimal(18,4)`` and adds its integer number of
-ten-thousandths as a long: exact, independent of the order in which
-partitions combine, and two to three times faster than a decimal sum (whose
-wide buffer is handled as a big decimal). A group total beyond about
-9.2 * 10**14 dollars would overflow the long, which ANSI mode reports as an
-error rather than a wrong value. Totals are returned as ``decimal(38,4)``.
+ten-thousandths as two longs, whole millions and the rest: exact, independent
+of the order in which partitions combine, and faster than a decimal sum (whose
+wide buffer is handled as a big decimal). Neither long can overflow below
+9 * 10**12 values. Totals are returned as ``decimal(38,4)``.
 """
 
 from __future__ import annotations
@@ -35,8 +34,12 @@ def money_units(c: Column | str) -> Column:
 
 def exact_sum(c: Column | str) -> Column:
     """Exact sum of the non-null values as ``decimal(38,4)``, 0 when there are none."""
-    units = F.coalesce(F.sum(money_units(c)), F.lit(0).cast("long"))
-    return (units.cast("decimal(20,0)") * F.lit(Decimal("0.0001"))).cast("decimal(38,4)")
+    units, million = money_units(c), F.lit(1_000_000).cast("long")
+    rest = units % million
+    total = lambda part: F.coalesce(F.sum(part), F.lit(0).cast("long")).cast("decimal(20,0)")
+    # A million ten-thousandths are a hundred dollars.
+    return (total(((units - rest) / million).cast("long")) * F.lit(Decimal(100))
+            + total(rest) * F.lit(Decimal("0.0001"))).cast("decimal(38,4)")
 
 
 def exact_sum_double(c: Column | str) -> Column:

@@ -19,11 +19,11 @@ MISSING_TOKENS = (
 )
 
 # Day/month/year with one- or two-digit day and month and a four-digit year.
-DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Digits, optionally followed by a decimal point and zeros ("42420.0").
-POSTAL_CODE = r"^[0-9]+(\.0+)?$"
+POSTAL_CODE = r"^[0-9]+(\.0+)?\z"
 # A plain decimal number with an optional sign.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 SALES_TYPE = "decimal(18,4)"
 
@@ -59,7 +59,8 @@ def parse_sales(c: Column | str) -> Column:
     """Decimal text to ``decimal(18,4)``, rounded half away from zero; text that
     is not a plain decimal number, or does not fit, gives null."""
     c = F.col(c) if isinstance(c, str) else c
-    wide = _try_cast(c, "decimal(38,18)")
+    # The fifth decimal alone decides the rounding; a cast of all of them would round first.
+    wide = _try_cast(F.regexp_replace(c, r"(\.[0-9]{5})[0-9]+\z", "$1"), "decimal(38,18)")
     return F.when(c.rlike(DECIMAL_NUMBER), _try_cast(F.round(wide, 4), SALES_TYPE))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tillwise.operators import clean, warehouse
 from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.tables import Star, read_order_lines, read_star
-from tillwise.sources.warehouse_store import WarehouseStore
+from tillwise.sources.warehouse_store import STREAM_PREFIX, WarehouseStore
 
 
 class IntegrityError(RuntimeError):
@@ -85,7 +85,8 @@ def new_rows_audit(before: Star, staged: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_audit: bool = True) -> DataFrame:
+def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_audit: bool = True,
+               micro_batch: int | None = None) -> DataFrame:
     """Clean and load the landed lines of files not loaded before.
 
     The classified lines are staged once below the checkpoint folder; cleaned
@@ -93,11 +94,15 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
     all derived from that one copy, so the raw files are parsed only once.
     With ``full_audit`` the whole would-be warehouse is audited; otherwise only
     the keys the load adds (``new_rows_audit``), which scales with the load
-    rather than with the warehouse. Returns one row per table: rows before,
-    rows added and rows after.
+    rather than with the warehouse. A stream passes the number of its
+    ``micro_batch``: lines of one file may then come in several loads, and a
+    load is skipped only if the same micro-batch is committed. Returns one row
+    per table: rows before, rows added and rows after.
     """
     store.create_if_absent()
-    pending = raw.join(store.loaded_files(), "file_name", "left_anti")
+    pending = raw.join(store.loaded_files(by_stream=micro_batch is None), "file_name", "left_anti")
+    if micro_batch is not None and store.has_micro_batch(micro_batch):
+        pending = raw.limit(0)
     before = store.star()
     counts_before = _row_counts({name: before.table(name) for name in ("dim_customer", "dim_product",
                                                                         "dim_time", "fact_sales")})
@@ -128,9 +133,10 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
             audit = new_rows_audit(before, staged)
         violations = audit.filter(F.col("violations") > 0).collect()
         if violations:
+            remove_run_folder(spark, staged_dir)
             raise IntegrityError("load refused, key checks failed: " +
                                  ", ".join(f"{r.check_name}={r.violations}" for r in violations))
-        load_id = uuid.uuid4().hex
+        load_id = uuid.uuid4().hex if micro_batch is None else f"{STREAM_PREFIX}{micro_batch}-{uuid.uuid4().hex}"
         for name in ("dim_customer", "dim_product", "dim_time"):
             store.write_increment(name, staged[name], load_id)
         # Facts keep their order date, sorted within files, so Parquet row-group

@@ -39,27 +39,20 @@ def build_session(master: str | None = None, app_name: str = "tillwise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster an unset folder is an error: stateful jobs must not guess a
-    location. In local mode, where the driver machine is the whole cluster, a
-    fresh local folder is set once so that single-machine runs work as is.
+    Where it is unset, a folder below the session's warehouse serves, which
+    driver and executors share as well.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found and sc.master.startswith("local"):
-        import tempfile
-        found = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="tillwise-checkpoints-"))
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(found)
-    return found.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when none is set."""
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        spark.sparkContext.setCheckpointDir(fallback)
+        found = fallback
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(found)
         found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 

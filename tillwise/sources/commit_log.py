@@ -44,6 +44,10 @@ class CommitLog:
     def committed_files(self) -> DataFrame:
         return self.records().filter(F.col("file_name").isNotNull()).select("file_name").distinct()
 
+    def has_step(self, step: int) -> bool:
+        """Whether a step is committed: a micro-batch replayed after a stop has the same number."""
+        return not self.records().filter(F.col("step") == step).isEmpty()
+
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 
@@ -77,7 +81,7 @@ class CommitLog:
         if not path_exists(self.spark, path):
             return None
         last = self.records().filter(F.col("file_name").isNull()).orderBy(
-            F.col("committed_at").desc(), F.col("step").desc()).limit(1).collect()
+            F.col("step").desc()).limit(1).collect()
         if not last:
             return None
         return self.spark.read.schema(schema).parquet(self.output_path(name, last[0]["attempt"]))

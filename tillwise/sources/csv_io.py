@@ -79,7 +79,7 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
         elif field.name == "landed_at" and "landed_at" not in present:
             cols.append(F.col("_mtime").cast("timestamp").alias("landed_at"))
         elif field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return renamed.select(*cols)

@@ -29,6 +29,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType())])
 
 
+#: Loads by a stream are named after their micro-batch.
+STREAM_PREFIX = "micro-batch-"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,8 +55,17 @@ class WarehouseStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 
-    def loaded_files(self) -> DataFrame:
-        return self.commit_log().select("file_name").distinct()
+    def loaded_files(self, by_stream: bool = True) -> DataFrame:
+        """Files with committed lines; without ``by_stream``, only those that
+        batch loads have read, which always read a file whole."""
+        log = self.commit_log()
+        if not by_stream:
+            log = log.filter(~F.col("load_id").startswith(STREAM_PREFIX))
+        return log.select("file_name").distinct()
+
+    def has_micro_batch(self, batch_id: int) -> bool:
+        return not self.commit_log().filter(
+            F.col("load_id").startswith(f"{STREAM_PREFIX}{batch_id}-")).isEmpty()
 
     def table(self, name: str) -> DataFrame:
         schema = STAR_SCHEMAS[name]

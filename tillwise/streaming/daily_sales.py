@@ -40,27 +40,28 @@ def late_line_handler(spark: SparkSession, log: CommitLog, delay_days: int = DEF
     """foreachBatch handler applying the per-step watermark to one micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = batch.join(log.committed_files(), "file_name", "left_anti")
+        if log.has_step(batch_id):
+            return
         # Stage the batch once; reading it back through the outer session also
         # restores adaptive execution, which micro-batch plans run without.
         batch_folder = new_run_folder(spark, "stream_batch")
         staged = f"{batch_folder}/classified"
-        clean.classify_lines(pending).write.parquet(staged)
+        clean.classify_lines(batch).write.parquet(staged)
         classified = spark.read.parquet(staged)
         if classified.isEmpty():
             remove_run_folder(spark, batch_folder)
             return
         pending = classified
         kept = clean.kept_lines(classified).select("row_id", "file_name", "landed_at", "order_date", "sales")
-        prior = log.read("step_max", STEP_SCHEMA).agg(F.max("step_max")).first()[0]
         steps = pending.select("landed_at").distinct().join(
             kept.groupBy("landed_at").agg(F.max("order_date").alias("step_max")), "landed_at", "left")
-        # One row per landing step of this micro-batch.
+        # One row per landing step, earlier micro-batches included: a file may reach
+        # several of them, and its step's watermark follows from earlier steps alone.
+        known = log.read("step_max", STEP_SCHEMA).unionByName(steps).groupBy("landed_at").agg(
+            F.max("step_max").alias("step_max"))
         earlier = F.max("step_max").over(Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1))
-        if prior is not None:
-            earlier = F.greatest(earlier, F.lit(prior))
-        steps = steps.withColumn("watermark", F.date_sub(earlier, delay_days))
-        tagged = kept.join(F.broadcast(steps.select("landed_at", "watermark")), "landed_at")
+        watermarks = known.withColumn("watermark", F.date_sub(earlier, delay_days)).select("landed_at", "watermark")
+        tagged = kept.join(watermarks, "landed_at")
         is_late = F.coalesce(F.col("order_date") < F.col("watermark"), F.lit(False))
         daily = tagged.filter(~is_late).groupBy("order_date").agg(
             exact_sum("sales").alias("sales_dec"), F.count(F.lit(1)).alias("lines"))

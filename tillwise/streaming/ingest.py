@@ -1,15 +1,15 @@
 """Streaming ingest: clean and load each landed file exactly once.
 
 Each micro-batch of landed files goes through the batch loading job
-(``load_batch``): files already named in the warehouse's commit log are
-skipped, the rest are cleaned, merged and audited, and become visible with
-one commit record. A restart resumes from the stream checkpoint; a
-micro-batch replayed after a stop finds its files committed and adds nothing.
+(``load_batch``): its lines are cleaned, merged and audited, and become
+visible with one commit record. A restart resumes from the stream checkpoint;
+a micro-batch replayed after a stop finds itself committed and adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.plans.warehouse_jobs import FILE_STATS_SCHEMA, load_batch
 from tillwise.session import new_run_folder
@@ -22,7 +22,8 @@ def run_ingest(spark: SparkSession, source: str, store: WarehouseStore,
     """Load every file under ``source`` that the store has not loaded yet."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_batch(spark, store, batch)
+        # The first load audits the warehouse it builds on; later ones only add to audited tables.
+        load_batch(spark, store, batch, full_audit=batch_id == 0, micro_batch=batch_id)
 
     run_to_completion(landed_lines_stream(spark, source, max_files_per_trigger), handle,
                       f"{store.root}/_source")
@@ -31,7 +32,9 @@ def run_ingest(spark: SparkSession, source: str, store: WarehouseStore,
 
 def ingested_files(store: WarehouseStore) -> DataFrame:
     """One row per loaded file: lines read, loaded and rejected."""
-    return store.increments("file_stats", FILE_STATS_SCHEMA)
+    counts = store.increments("file_stats", FILE_STATS_SCHEMA)
+    return counts.groupBy("file_name", "landed_at").agg(*[
+        F.sum(c).alias(c) for c in ("lines_read", "lines_loaded", "lines_rejected")])
 
 
 def ingest_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ A summary is a versioned table in a ``CommitLog``: the first version is built
 from the warehouse, and every micro-batch writes the next version as the
 previous one merged with the batch's per-key partial sums (existing keys
 updated, new keys inserted), then commits it together with the names of the
-files it covered. Files already named in the log are skipped, so replaying a
-file after a restart counts it once. Sums are kept as exact decimals.
+files it covered. A micro-batch that is replayed after a stop is
+known by its number and skipped, so every line counts once. Sums are kept as exact decimals.
 """
 
 from __future__ import annotations
@@ -43,16 +43,19 @@ def run_summary_stream(spark: SparkSession, source: str, state_root: str, initia
         log.commit(attempt, -1, spark.createDataFrame([], "file_name string"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = batch.join(log.committed_files(), "file_name", "left_anti")
+        if log.has_step(batch_id):
+            return
         # Stage the batch once and continue from the outer session (adaptive execution).
         batch_folder = new_run_folder(spark, "stream_batch")
         staged = f"{batch_folder}/classified"
-        clean.classify_lines(pending).write.parquet(staged)
+        clean.classify_lines(batch).write.parquet(staged)
         classified = spark.read.parquet(staged)
         if classified.isEmpty():
             remove_run_folder(spark, batch_folder)
             return
-        partial = partial_of(classified)
+        # A file whose lines reach several micro-batches counts as a file once.
+        seen = log.committed_files().withColumn("seen_before", F.lit(True))
+        partial = partial_of(classified.join(seen, "file_name", "left"))
         merged = upsert(log.latest(SUMMARY, schema), partial.select(*schema.fieldNames()), keys, sums)
         attempt = log.new_attempt()
         log.write(SUMMARY, merged.select(*schema.fieldNames()), attempt)
@@ -132,12 +135,12 @@ HOURLY_SCHEMA = "window_start timestamp, files long, lines_read long, lines_kept
 def hourly_partial(classified: DataFrame) -> DataFrame:
     """Per landing hour of one micro-batch: files, lines, kept lines, kept sales.
 
-    A file lands at one instant, so counting its distinct names per batch and
-    adding the counts across batches counts every file once.
+    A file lands at one instant. Files that an earlier micro-batch has counted
+    (``seen_before``) are left out, so adding the counts counts every file once.
     """
     kept = F.col("reason").isNull()
     return classified.groupBy(F.window("landed_at", "1 hour").start.alias("window_start")).agg(
-        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines_read"),
+        F.count_distinct(F.when(F.col("seen_before").isNull(), F.col("file_name"))).alias("files"), F.count(F.lit(1)).alias("lines_read"),
         F.count_if(kept).alias("lines_kept"),
         exact_sum(F.when(kept, F.col("_p_sales"))).alias("sales_dec"))
 
