@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -15,6 +15,14 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 BATCH_BYTES = 1 << 20
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a thousand rows at a time, unless the session asks
+    for fewer: Spark's default of ten thousand holds too much text at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= 1000:
+        spark.conf.set(setting, "1000")
+
+
 def bounded_slices(batch: pa.RecordBatch, texts: pa.Array,
                    limit: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut a batch where its texts add up to ``limit`` bytes."""
@@ -35,6 +43,7 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[pa.Array], list]], r
     of texts, null texts given as empty ones, to one sequence per result
     column. Of the carried columns, those named like a result are left out.
     """
+    bound_arrow_batches(docs.sparkSession)
     added: StructType = _parse_datatype_string(results)
     kept = [c for c in carry if c not in added.names]
     rows = docs.select(*[F.col(c) for c in kept], F.col(text_col).cast("string").alias("text to map"))

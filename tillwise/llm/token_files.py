@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.text_batches import bounded_slices
+from tillwise.llm.text_batches import bound_arrow_batches, bounded_slices
 from tillwise.llm.word_pieces import BATCH_BYTES, encoder_of
 from tillwise.session import checkpoint_root
 
@@ -81,6 +81,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                                           "ids": pa.array([written], pa.int64())})
 
     checkpoint_root(docs.sparkSession)
+    bound_arrow_batches(docs.sparkSession)
     parts = rows.mapInArrow(write, "part int, docs long, ids long").checkpoint()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumn("base", F.coalesce(F.sum("ids").over(before), F.lit(0)).cast("long"))

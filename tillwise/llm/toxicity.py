@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.text_batches import bounded_slices, map_texts
+from tillwise.llm.text_batches import bound_arrow_batches, bounded_slices, map_texts
 from tillwise.llm.words import Words, distinct_words, spread_forms, words_of
 
 SYMBOLS, ORDER, DISCOUNT = 32, 4, 0.75
@@ -63,6 +63,7 @@ def count_grams(docs: DataFrame, labelled: DataFrame) -> np.ndarray:
     ``labelled`` holds at most ``LABELLED_ROWS`` rows and is broadcast. Each
     task adds up its own documents first.
     """
+    bound_arrow_batches(docs.sparkSession)
     rows = docs.join(F.broadcast(labelled), "doc_id", "left").select("toxic", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Pieces without these characters are in normal form but for letter case.
 UNUSUAL = "[^!-~\u00c0-\u012f\u0131-\u024f]"
 #: Pieces that a worker remembers; when there are more, it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Bytes of text to encode at once: many, because new pieces are merged together.
 BATCH_BYTES = 3 << 20
 #: Symbols in a fragment that is merged together with others; the library takes longer ones.
