@@ -56,7 +56,7 @@ def test_exact_quantiles_match_numpy_across_ranges(spark):
     values = [float(rng.randint(0, 50)) for _ in range(300)] + [7.0] * 100
     df = one_col(spark, values, "double").repartition(7)
     # A tiny range size forces many ranges and the offset arithmetic between them.
-    row = exact_quantiles(df, "v", {"a": 0.1, "b": 0.5, "c": 0.99}, rows_per_bucket=5).first()
+    row = exact_quantiles(df, "v", {"a": 0.1, "b": 0.5, "c": 0.99}, ranges=4).first()
     for name, p in (("a", 0.1), ("b", 0.5), ("c", 0.99)):
         assert row[name] == pytest.approx(float(np.quantile(values, p)))
 
@@ -82,7 +82,7 @@ def test_sequential_ids_are_dense_in_order(spark):
     keys = list(range(1000, 1060, 3))
     random.Random(1).shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
-    got = assign_sequential_ids(df, "k", "id", start=41, rows_per_bucket=4).orderBy("k").collect()
+    got = assign_sequential_ids(df, "k", "id", start=41, ranges=3).orderBy("k").collect()
     assert [r.id for r in got] == list(range(41, 41 + len(keys)))
     assert [r.k for r in got] == sorted(keys)
 
@@ -140,8 +140,7 @@ def test_date_pairs_continue_keys_in_first_line_order(spark):
     assert got == {"O1": (100, 7), "O2": (101, 10), "O5": (102, 11), "O9": (103, 10)}
 
 
-def test_repeated_lines_each_become_a_fact(spark, monkeypatch):
-    monkeypatch.setattr(warehouse, "EXPAND_CHUNK", 3)
+def test_repeated_lines_each_become_a_fact(spark):
     rows = [_line(1)] + [_line(2)] * 10 + [_line(3)] * 2
     batch = _batch_line(spark, rows).repartition(4)
     dim_time = spark.createDataFrame([(1, D(2024, 1, 5), D(2024, 1, 7), 2024, 1, 5)], DIM_TIME_SCHEMA)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_label
@@ -115,8 +115,8 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
 def quarantine_reasons_by_file(raw: DataFrame) -> DataFrame:
     """Rejected lines per landed file and first failing reason, with the file's
     total lines: points at exports that arrive broken."""
-    classified = classify_lines(raw)
-    totals = classified.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_read"))
-    rejected = (classified.filter(F.col("reason").isNotNull())
-                .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines")))
-    return rejected.join(totals, "file_name").select("file_name", "reason", "lines", "lines_read")
+    counts = classify_lines(raw).groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    # A file has one row for its kept lines and one per reason.
+    read = counts.withColumn("lines_read", F.sum("lines").over(Window.partitionBy("file_name")))
+    return read.filter(F.col("reason").isNotNull() & F.col("file_name").isNotNull()).select(
+        "file_name", "reason", "lines", "lines_read")

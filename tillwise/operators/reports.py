@@ -267,15 +267,15 @@ def headline_by_region_year(wide: DataFrame) -> DataFrame:
                       "total_orders", "total_products", "unique_customers")
 
 
-def approx_distinct_counts(wide: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact lines and HyperLogLog++ estimates of distinct orders and customers
-    per (region, year). Each estimate is a fixed-size sketch merged across
-    partitions, so no per-value shuffle is needed."""
+def approx_distinct_counts(wide: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Exact lines and HyperLogLog estimates of distinct orders and customers
+    per (region, year), within about 1%. Each estimate is a small binary sketch
+    merged across partitions, so no per-value shuffle is needed."""
     wide = wide.filter(F.col("region").isNotNull() & F.col("year").isNotNull())
+    estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_buckets))
     return wide.groupBy("region", "year").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        F.count(F.lit(1)).alias("lines"), estimate("order_id").alias("approx_orders"),
+        estimate("customer_id").alias("approx_customers"))
 
 
 def approx_sales_quantiles(wide: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -26,7 +26,8 @@ SEGMENT_SCHEMA = T.StructType([
 
 # Extra k-means starts tried besides the requested seed; the lowest cost wins.
 RESTART_SEEDS = (1, 7)
-CUSTOMERS_PER_PARTITION = 1 << 20
+# Fixed, so that sums add up in the same order at every size and cluster.
+CUSTOMER_PARTITIONS = 32
 
 
 def customer_totals(star: Star) -> DataFrame:
@@ -69,9 +70,8 @@ def standardize_customer_features(features: DataFrame) -> DataFrame:
     return standardize(features, {"total_sales": "z_sales", "total_orders": "z_orders"})
 
 
-def _canonical(df: DataFrame, key: str, n_rows: int) -> DataFrame:
-    parts = max(1, math.ceil(n_rows / CUSTOMERS_PER_PARTITION))
-    return df.repartition(parts, key).sortWithinPartitions(key)
+def _canonical(df: DataFrame, key: str) -> DataFrame:
+    return df.repartition(CUSTOMER_PARTITIONS, key).sortWithinPartitions(key)
 
 
 def segment_customers(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300) -> DataFrame:
@@ -81,15 +81,14 @@ def segment_customers(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: i
     given seed and a few more starts and keeps the lowest within-cluster cost.
     With fewer than ``k`` distinct points there is no clustering and no row.
     """
-    stats = scaled.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_distinct("z_sales", "z_orders").alias("points")).first()
+    points = scaled.select("z_sales", "z_orders").distinct().limit(k).count()
     spark = scaled.sparkSession
-    if stats["points"] < k:
+    if points < k:
         scaled_schema = T.StructType(SEGMENT_SCHEMA.fields + [T.StructField("z_sales", T.DoubleType()),
                                                               T.StructField("z_orders", T.DoubleType())])
         return spark.createDataFrame([], scaled_schema)
     vectors = VectorAssembler(inputCols=["z_sales", "z_orders"], outputCol="features").transform(
-        _canonical(scaled, "customer_id", stats["n"])).persist()
+        _canonical(scaled, "customer_id")).persist()
     best = None
     for s in (seed, *RESTART_SEEDS):
         model = KMeans(k=k, seed=s, maxIter=max_iter, tol=1e-9, featuresCol="features",

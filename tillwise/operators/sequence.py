@@ -1,92 +1,73 @@
-"""Running totals over a global order without a single-task window.
-
-Dense surrogate keys ("1, 2, 3, ... in row order, continuing from the largest
-existing key") and exact order statistics both need, for every row, the total
-weight of all rows before it. A window ordered over the whole table would
-move every row into one task. Instead the order column is cut into ranges of
-about ``rows_per_bucket`` rows at approximate quantiles; each range is sorted
-in its own task, and the per-range totals (one row per range, a size known in
-advance) are summed and broadcast back as offsets.
+"""Dense numbers and exact order statistics over a global order.
+
+"1, 2, 3, ... in row order" and quartiles both need to know how many rows come
+before each row. A window ordered over the whole table would move every row
+into one task. Instead the rows are range-partitioned and sorted by Spark, and
+each row keeps its range and its place in it. The number of ranges is the
+session's number of shuffle partitions, whatever the size of the table, so the
+ranges' sizes are few and are added up and broadcast back as offsets.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.session import checkpoint_root
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+# ``monotonically_increasing_id`` holds the partition above this many bits of position.
+PLACE_BITS = 33
+
 
+def _in_sorted_ranges(df: DataFrame, order_col: str, ranges: int | None) -> DataFrame:
+    """All rows with ``_range``, ascending with ``order_col``, and ``_place`` in it from 0.
 
-def _range_splits(df: DataFrame, order_col: str, n_rows: int, rows_per_bucket: int) -> list[float]:
-    buckets = max(1, math.ceil(n_rows / rows_per_bucket))
-    if buckets == 1:
-        return [-math.inf, math.inf]
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.stat.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
-    inner = sorted({float(c) for c in cuts if c is not None})
-    return [-math.inf, *inner, math.inf]
+    Rows with the same value may lie in several ranges, so a value that many
+    rows share is spread over tasks. The result is checkpointed: places are
+    stored and stay as they are when an executor is lost.
+    """
+    checkpoint_root(df.sparkSession)
+    by = [order_col, "_tie"]
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(
+        *([ranges] if ranges else []), *by).sortWithinPartitions(*by)
+    numbered = ranged.withColumn("_at", F.monotonically_increasing_id())
+    return numbered.select(*df.columns, F.shiftright("_at", PLACE_BITS).alias("_range"),
+                           F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("_place")).checkpoint()
 
 
-def with_weight_before(df: DataFrame, order_col: str, weight_col: str | None = None,
-                       out_col: str = "weight_before",
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out_col``: the summed weight of all rows whose ``order_col`` is smaller.
+def _with_offsets(sizes: DataFrame) -> DataFrame:
+    """``_range`` and ``_size`` with the summed size of all earlier ranges: one row per range."""
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
 
-    ``order_col`` must be numeric, non-null and unique; ``weight_col`` defaults
-    to 1 per row. The input is checkpointed once to the session's checkpoint
-    folder, because it is read for the row count, the range cuts and the two
-    passes below; then one shuffle by range sorts each range in its own task.
+
+def assign_sequential_ids(df: DataFrame, order_col: str, id_col: str, start: int = 1,
+                          ranges: int | None = None) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` in ascending ``order_col``.
+
+    Rows with the same value get consecutive numbers; they should be equal, as
+    nothing else decides their order.
     """
-    weight = F.col(weight_col) if weight_col else F.lit(1).cast("long")
-    checkpoint_root(df.sparkSession)
-    df = df.withColumn("_w", weight.cast("long")).checkpoint(eager=True)
-    n_rows = df.count()
-    splits = _range_splits(df, order_col, n_rows, rows_per_bucket)
-    before = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    if len(splits) == 2:
-        # One range: a single sorted pass, bounded by rows_per_bucket rows.
-        return (df.withColumn(out_col, F.coalesce(F.sum("_w").over(before), F.lit(0)).cast("long"))
-                .drop("_w"))
-    ranged = Bucketizer(splits=splits, inputCol=order_col, outputCol="_range").transform(df)
-    # One row per range: small by construction (rows / rows_per_bucket).
-    sizes = ranged.groupBy("_range").agg(F.sum("_w").alias("_size"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    within = F.coalesce(F.sum("_w").over(Window.partitionBy("_range").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    return (ranged.join(F.broadcast(offsets), "_range")
-            .withColumn(out_col, (F.col("_offset") + within).cast("long"))
-            .drop("_range", "_w", "_offset"))
-
-
-def assign_sequential_ids(df: DataFrame, order_col: str, id_col: str, start: int | F.Column = 1,
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Number rows ``start, start + 1, ...`` in ascending ``order_col`` (unique, numeric)."""
-    start_col = start if isinstance(start, F.Column) else F.lit(start)
-    out = with_weight_before(df, order_col, None, "_before", rows_per_bucket)
-    return out.withColumn(id_col, (start_col + F.col("_before")).cast("long")).drop("_before")
+    placed = _in_sorted_ranges(df, order_col, ranges)
+    offsets = _with_offsets(placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))).drop("_size")
+    number = F.lit(start) + F.col("_offset") + F.col("_place")
+    return placed.join(F.broadcast(offsets), "_range").select(*df.columns, number.cast("long").alias(id_col))
 
 
 def exact_quantiles(values: DataFrame, value_col: str, probs: dict[str, float],
-                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Quantiles interpolated linearly between order statistics at ``p * (n - 1)``.
 
     Values are first collapsed to (distinct value, count) by a partially
-    aggregated group-by; order statistics are found by their running counts,
-    so no task ever holds more than one range of distinct values. Returns one
-    row with a column per entry of ``probs`` (null when there are no values).
+    aggregated group-by. The ranges' sizes tell which of them hold a quantile,
+    and only those are counted through. Returns one row with a column per
+    entry of ``probs`` (null when there are no values).
     """
     counts = (values.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
               .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
-    ranked = with_weight_before(counts, "v", "c", "before", rows_per_bucket)
-    total = ranked.agg(F.sum("c").alias("n"))
+    placed = _in_sorted_ranges(counts, "v", ranges)
+    offsets = _with_offsets(placed.groupBy("_range").agg(F.sum("c").alias("_size")))
+    total = offsets.agg(F.sum("_size").alias("n"))
     # The (at most two) order statistics each quantile needs: tiny, so broadcast.
     wanted = total.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("q"), F.lit(p).alias("p"), F.col("n")) for name, p in probs.items()
@@ -94,6 +75,11 @@ def exact_quantiles(values: DataFrame, value_col: str, probs: dict[str, float],
     wanted = wanted.select("q", (F.col("p") * (F.col("n") - 1)).alias("pos"))
     wanted = wanted.select("q", "pos", F.explode(F.array(
         F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("rank")).distinct()
+    holding = offsets.join(F.broadcast(wanted), (F.col("rank") >= F.col("_offset"))
+                           & (F.col("rank") < F.col("_offset") + F.col("_size"))).select("_range", "_offset").distinct()
+    within = Window.partitionBy("_range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = placed.join(F.broadcast(holding), "_range").withColumn(
+        "before", F.col("_offset") + F.coalesce(F.sum("c").over(within), F.lit(0)))
     hits = ranked.join(F.broadcast(wanted),
                        (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("c")))
     per_q = hits.groupBy("q", "pos").agg(

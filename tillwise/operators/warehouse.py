@@ -8,9 +8,7 @@
 * ``dim_time`` has one row per (order date, ship date) pair; new pairs get
   consecutive keys in order of their first line.
 * Every batch line becomes one fact, exact repeats included, with consecutive
-  ``sales_id`` in ``row_id`` order. Repeats of a line are collapsed to one row
-  with a count before any shuffle and expanded again at the end, split in
-  chunks so that even a line repeated millions of times is spread over tasks.
+  ``sales_id`` in ``row_id`` order; lines that share a ``row_id`` are identical.
 """
 
 from __future__ import annotations
@@ -20,14 +18,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.sequence import assign_sequential_ids, with_weight_before
+from tillwise.operators.sequence import assign_sequential_ids
 from tillwise.sources.tables import Star
 
 CUSTOMER_ATTRS = ("customer_name", "segment", "country", "city", "state", "postal_code", "region")
 PRODUCT_ATTRS = ("product_name", "category", "sub_category")
 FACT_COLUMNS = ("sales_id", "order_id", "product_id", "customer_id", "time_id", "ship_mode", "sales")
-# Repeats of one line beyond this many are expanded in separately shuffled chunks.
-EXPAND_CHUNK = 4096
 
 
 def _first_seen(batch: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
@@ -36,7 +32,7 @@ def _first_seen(batch: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame
             .select(key, *[F.col(f"_a.{a}").alias(a) for a in attrs]))
 
 
-def _next_key(existing: DataFrame, key: str) -> int:
+def next_key(existing: DataFrame, key: str) -> int:
     """Largest existing key plus one (1 for an empty table): a one-row aggregate."""
     top = existing.agg(F.max(key)).first()[0]
     return 1 if top is None else int(top) + 1
@@ -67,7 +63,7 @@ def new_date_pairs(dim_time: DataFrame, batch: DataFrame) -> DataFrame:
     largest existing one, in order of each pair's first line."""
     pairs = batch.groupBy("order_date", "ship_date").agg(F.min("row_id").alias("_first"))
     unseen = pairs.join(dim_time.select("order_date", "ship_date"), ["order_date", "ship_date"], "left_anti")
-    keyed = assign_sequential_ids(unseen, "_first", "time_id", _next_key(dim_time, "time_id"))
+    keyed = assign_sequential_ids(unseen, "_first", "time_id", next_key(dim_time, "time_id"))
     return keyed.select("time_id", "order_date", "ship_date", F.year("order_date").alias("year"),
                         F.month("order_date").alias("month"), F.dayofmonth("order_date").alias("day"))
 
@@ -76,53 +72,34 @@ def merge_dim_time(dim_time: DataFrame, batch: DataFrame) -> DataFrame:
     return dim_time.unionByName(new_date_pairs(dim_time, batch))
 
 
-def _expand_repeats(lines: DataFrame, count_col: str, index_col: str) -> DataFrame:
-    """One row per repeat ``0 .. count-1``; large counts are split in chunks that
-    are shuffled before expanding, so no task expands a whole hot line."""
-    small = lines.filter(F.col(count_col) <= EXPAND_CHUNK).withColumn(
-        index_col, F.explode(F.sequence(F.lit(0).cast("long"), F.col(count_col) - 1)))
-    big = lines.filter(F.col(count_col) > EXPAND_CHUNK)
-    chunks = big.withColumn("_chunk", F.explode(F.sequence(
-        F.lit(0).cast("long"), ((F.col(count_col) - 1) / EXPAND_CHUNK).cast("long"))))
-    spread = chunks.repartition("row_id", "_chunk")
-    lo = F.col("_chunk") * EXPAND_CHUNK
-    hi = F.least(lo + EXPAND_CHUNK, F.col(count_col)) - 1
-    big_rows = spread.withColumn(index_col, F.explode(F.sequence(lo, hi))).drop("_chunk")
-    return small.unionByName(big_rows)
-
-
 def new_facts(batch: DataFrame, merged_dim_time: DataFrame, next_sales_id: int,
               keep_order_date: bool = False) -> DataFrame:
     """One fact per batch line with consecutive ``sales_id`` in row order and the
     smallest ``time_id`` of its date pair. ``keep_order_date`` adds the line's
     order date, which stored facts keep so date filters can skip row groups."""
-    # Lines sharing a row_id are identical, so grouping by the whole line keeps one
-    # row per row_id; a hash aggregate with map-side combine collapses repeats.
-    lines = batch.groupBy("row_id", "order_id", "product_id", "customer_id", "ship_mode", "sales",
-                          "order_date", "ship_date").agg(F.count(F.lit(1)).alias("_copies"))
+    lines = batch.select("row_id", "order_id", "product_id", "customer_id", "ship_mode", "sales",
+                         "order_date", "ship_date")
     pair_key = merged_dim_time.groupBy("order_date", "ship_date").agg(F.min("time_id").alias("time_id"))
-    ordered = with_weight_before(lines, "row_id", "_copies", "_before")
-    keyed = ordered.join(pair_key, ["order_date", "ship_date"], "left")
-    expanded = _expand_repeats(keyed, "_copies", "_k")
+    keyed = assign_sequential_ids(lines, "row_id", "sales_id", next_sales_id).join(
+        pair_key, ["order_date", "ship_date"], "left")
     extra = ["order_date"] if keep_order_date else []
-    return expanded.select(
-        (F.lit(next_sales_id) + F.col("_before") + F.col("_k")).cast("long").alias("sales_id"),
-        "order_id", "product_id", "customer_id", F.col("time_id").cast("long"), "ship_mode",
-        F.col("sales").cast("double").alias("sales"), *extra)
+    return keyed.select("sales_id", "order_id", "product_id", "customer_id", F.col("time_id").cast("long"),
+                        "ship_mode", F.col("sales").cast("double").alias("sales"), *extra)
 
 
 def append_fact_sales(fact_sales: DataFrame, batch: DataFrame, merged_dim_time: DataFrame) -> DataFrame:
     """The new fact rows for ``batch`` (only the new rows)."""
-    return new_facts(batch, merged_dim_time, _next_key(fact_sales, "sales_id"))
+    return new_facts(batch, merged_dim_time, next_key(fact_sales, "sales_id"))
 
 
 def _key_checks(df: DataFrame, table: str, key: str) -> DataFrame:
-    per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    dup = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v"))
-    nulls = df.agg(F.count_if(F.col(key).isNull()).alias("v"))
-    return nulls.select(F.lit(f"{table}.{key} null").alias("check_name"), F.col("v").cast("long").alias("violations")) \
-        .unionByName(dup.select(F.lit(f"{table}.{key} duplicate").alias("check_name"),
-                                F.col("v").cast("long").alias("violations")))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    missing, n = F.col(key).isNull(), F.col("n")
+    sums = per_key.agg(*[F.coalesce(F.sum(F.when(wrong, n)), F.lit(0)).cast("long").alias(name) for name, wrong in
+                         (("null", missing), ("duplicate", ~missing & (n > 1)))])
+    return sums.select(F.explode(F.array(*[
+        F.struct(F.lit(f"{table}.{key} {name}").alias("check_name"), F.col(name).alias("violations"))
+        for name in ("null", "duplicate")])).alias("c")).select("c.*")
 
 
 def _orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
