@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillwise.operators import clean, profile
-from tillwise.session import new_run_folder
+from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.csv_io import read_csv, write_csv
-from tillwise.sources.tables import read_order_lines
+from tillwise.sources.tables import BUSINESS_FIELDS, read_order_lines
 
 
 def scan_raw_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,7 +21,10 @@ def parse_line_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean.clean_orders(read_order_lines(spark, base_dir))
+    """Run the cleaning job into a folder of this run; returns the cleaned table."""
+    out = new_run_folder(spark, "cleaned")
+    run_cleaning(spark, read_order_lines(spark, base_dir), out)
+    return spark.read.schema(clean_schema()).parquet(f"{out}/cleaned_lines")
 
 
 def quarantine_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,17 +83,24 @@ def export_cleaned_csv_to(spark: SparkSession, cleaned: DataFrame, target: str,
 def export_cleaned_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the landed lines, export them as CSV to a fresh folder of this run and read them back."""
     target = new_run_folder(spark, "cleaned_csv")
-    return export_cleaned_csv_to(spark, clean_orders(spark, base_dir), target, mode="overwrite")
+    return export_cleaned_csv_to(spark, clean.clean_orders(read_order_lines(spark, base_dir)), target, mode="overwrite")
 
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """The cleaning job: write cleaned lines and quarantined lines as Parquet tables
     under ``out_dir`` and return the before/after shape report.
 
-    Each table is written by one job over the same narrow classification, so no
-    intermediate result is cached or shuffled.
+    The raw lines are parsed once, into a staged copy that both tables are
+    written from; the report counts the written rows.
     """
-    classified = clean.classify_lines(raw)
-    clean.kept_lines(classified).write.mode("errorifexists").parquet(f"{out_dir}/cleaned_lines")
-    clean.rejected_lines(classified).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return profile.table_shape(raw)
+    staged = new_run_folder(spark, "classified")
+    clean.classify_lines(raw).write.parquet(staged)
+    classified = spark.read.parquet(staged)
+    written = []
+    for name, rows in (("cleaned_lines", clean.kept_lines(classified)), ("quarantine", clean.rejected_lines(classified))):
+        rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        written.append(spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}").count())
+    remove_run_folder(spark, staged)
+    return spark.createDataFrame([("raw", sum(written), len(BUSINESS_FIELDS)),
+                                  ("cleaned", written[0], clean.CLEANED_SHAPE_COLUMNS)],
+                                 "stage string, n_rows long, n_cols int")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from tillwise.functions.calendar import calendar_feature_columns, month_start
 from tillwise.functions.money import exact_sum
 from tillwise.operators import forecast, reports, segment
 from tillwise.session import new_run_folder
-from tillwise.sources.tables import Star, read_star
+from tillwise.sources.tables import Star
+from tillwise.sources.warehouse_store import read_star
 
 
 def _star(spark: SparkSession, base_dir: str) -> Star:
@@ -26,12 +28,20 @@ def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment.customer_features(reports.wide_sales_view(_star(spark, base_dir)))
 
 
+def _stored_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customer features written once: scaling and k-means read them several
+    times, and the star join behind them is costly."""
+    path = f"{new_run_folder(spark, 'features')}/customers"
+    customer_features(spark, base_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def standardize_customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segment.standardize_customer_features(customer_features(spark, base_dir))
+    return segment.standardize_customer_features(_stored_features(spark, base_dir))
 
 
 def customer_segmentation(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
-    return segment.customer_segmentation(customer_features(spark, base_dir), k, seed)
+    return segment.customer_segmentation(_stored_features(spark, base_dir), k, seed)
 
 
 def segment_profile(spark: SparkSession, base_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
@@ -82,24 +92,41 @@ def _monthly_and_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, D
     return monthly, forecast.month_split(monthly).persist()
 
 
+def fit_forest(spark: SparkSession, base_dir: str) -> str:
+    """Fit the forest and write the model and its forecast; returns their folder."""
+    folder = new_run_folder(spark, "forest")
+    fitted = forecast.forecast_random_forest(*_monthly_and_split(spark, base_dir))
+    fitted.model.write().save(f"{folder}/model")
+    fitted.forecast.write.parquet(f"{folder}/forecast")
+    return folder
+
+
+def fit_linear(spark: SparkSession, base_dir: str) -> str:
+    """Fit least squares and write the coefficients and their forecast; returns their folder."""
+    folder = new_run_folder(spark, "linear")
+    fitted = forecast.forecast_linear(*_monthly_and_split(spark, base_dir))
+    forecast.linear_coefficients(spark, fitted).write.parquet(f"{folder}/model")
+    fitted.forecast.write.parquet(f"{folder}/forecast")
+    return folder
+
+
 def forecast_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly, split = _monthly_and_split(spark, base_dir)
-    return forecast.forecast_random_forest(monthly, split).forecast
+    return spark.read.parquet(f"{fit_forest(spark, base_dir)}/forecast")
 
 
 def forecast_linear(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly, split = _monthly_and_split(spark, base_dir)
-    return forecast.forecast_linear(monthly, split).forecast
+    return spark.read.parquet(f"{fit_linear(spark, base_dir)}/forecast")
 
 
-def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly, split = _monthly_and_split(spark, base_dir)
-    return forecast.feature_importances(spark, forecast.forecast_random_forest(monthly, split).model)
+def feature_importances(spark: SparkSession, base_dir: str, fitted: str | None = None) -> DataFrame:
+    """Importances from the stored model in the folder ``fitted``, by default of a forest fitted now."""
+    model = RandomForestRegressionModel.load(f"{fitted or fit_forest(spark, base_dir)}/model")
+    return forecast.feature_importances(spark, model)
 
 
-def linear_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    monthly, split = _monthly_and_split(spark, base_dir)
-    return forecast.linear_coefficients(spark, forecast.forecast_linear(monthly, split))
+def linear_coefficients(spark: SparkSession, base_dir: str, fitted: str | None = None) -> DataFrame:
+    """The stored coefficients in the folder ``fitted``, by default of a fit made now."""
+    return spark.read.parquet(f"{fitted or fit_linear(spark, base_dir)}/model")
 
 
 def forecast_holdout_error(spark: SparkSession, base_dir: str) -> DataFrame:

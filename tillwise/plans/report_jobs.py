@@ -14,7 +14,8 @@ from tillwise.functions.money import exact_sum
 from tillwise.operators import geo, reports
 from tillwise.operators.reports import ALL, NO_FILTER, SalesFilter
 from tillwise.session import new_run_folder
-from tillwise.sources.tables import read_star, read_state_centers
+from tillwise.sources.tables import read_state_centers
+from tillwise.sources.warehouse_store import read_star
 
 
 def _view(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from tillwise.operators import clean, warehouse
 from tillwise.session import new_run_folder, remove_run_folder
-from tillwise.sources.tables import Star, read_order_lines, read_star
-from tillwise.sources.warehouse_store import STREAM_PREFIX, WarehouseStore
+from tillwise.sources.tables import STAR_SCHEMAS, Star, read_order_lines
+from tillwise.sources.warehouse_store import STREAM_PREFIX, WarehouseStore, read_star
 
 
 class IntegrityError(RuntimeError):
@@ -30,22 +30,41 @@ def _batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.clean_orders(read_order_lines(spark, base_dir))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Write a merged table below a folder of this run and return it read back."""
+    path = f"{new_run_folder(rows.sparkSession, 'merged')}/{name}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def merge_dim_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.merge_dim_customer(read_star(spark, base_dir).dim_customer, _batch(spark, base_dir))
+    """Write the customer dimension merged with the landed lines."""
+    return _written(warehouse.merge_dim_customer(read_star(spark, base_dir).dim_customer, _batch(spark, base_dir)),
+                    "dim_customer")
 
 
 def merge_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.merge_dim_product(read_star(spark, base_dir).dim_product, _batch(spark, base_dir))
+    """Write the product dimension merged with the landed lines."""
+    return _written(warehouse.merge_dim_product(read_star(spark, base_dir).dim_product, _batch(spark, base_dir)),
+                    "dim_product")
 
 
 def merge_dim_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse.merge_dim_time(read_star(spark, base_dir).dim_time, _batch(spark, base_dir))
+    """Write the date-pair dimension merged with the landed lines."""
+    return _written(warehouse.merge_dim_time(read_star(spark, base_dir).dim_time, _batch(spark, base_dir)), "dim_time")
 
 
 def append_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the landed lines' facts to the fact table of a new warehouse folder
+    on the given base tables; returns the new facts."""
     star = read_star(spark, base_dir)
     batch = _batch(spark, base_dir)
-    return warehouse.append_fact_sales(star.fact_sales, batch, warehouse.merge_dim_time(star.dim_time, batch))
+    store = WarehouseStore(spark, new_run_folder(spark, "warehouse"), base_dir)
+    facts = warehouse.append_fact_sales(star.fact_sales, batch, warehouse.merge_dim_time(star.dim_time, batch))
+    load_id = uuid.uuid4().hex
+    store.write_increment("fact_sales", facts, load_id)
+    store.commit(load_id, batch.select("file_name").distinct())
+    return store.increments("fact_sales", STAR_SCHEMAS["fact_sales"])
 
 
 def warehouse_integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,7 +141,7 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
             rows.write.parquet(f"{staged_dir}/{name}")
             staged[name] = spark.read.parquet(f"{staged_dir}/{name}")
         merged_time = before.dim_time.unionByName(staged["dim_time"])
-        facts = warehouse.new_facts(batch, merged_time, _next(before.fact_sales, "sales_id"), keep_order_date=True)
+        facts = warehouse.new_facts(batch, merged_time, warehouse.next_key(before.fact_sales, "sales_id"), keep_order_date=True)
         facts.write.parquet(f"{staged_dir}/fact_sales")
         dated_facts = spark.read.parquet(f"{staged_dir}/fact_sales")
         staged["fact_sales"] = dated_facts.drop("order_date")
@@ -166,11 +185,6 @@ def file_stats(classified: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull()).alias("lines_rejected"))
 
 
-def _next(df: DataFrame, key: str) -> int:
-    top = df.agg(F.max(key)).first()[0]
-    return 1 if top is None else int(top) + 1
-
-
 def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the landed lines under ``base_dir`` into a new warehouse folder of this
     run whose base tables are the star schema under ``base_dir``."""

@@ -8,8 +8,12 @@ Reading back uses a declared schema, never inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
+
+from tillwise.sources.tables import RAW_LINE_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -51,35 +55,49 @@ EXPORT_HEADERS = {
 }
 
 
+#: Columns of the widest export that can be read.
+MAX_COLUMNS = 64
+
+
+def csv_fields(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Every record under ``path``, header lines included, as an array of texts
+    with the name, path and modification time of its file."""
+    names = [f"_c{i}" for i in range(MAX_COLUMNS)]
+    text = (reader.schema(", ".join(f"{n} string" for n in names)).option("header", "false")
+            .option("quote", '"').option("escape", '"').option("multiLine", "true")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("emptyValue", "").csv(path))
+    return text.select(F.array(*names).alias("_fields"), F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_name").alias("_file"),
+                       F.col("_metadata.file_modification_time").alias("_mtime"))
+
+
+def bind_by_header(records: DataFrame) -> DataFrame:
+    """``csv_fields`` records as raw order lines, each file by its own first line.
+
+    A file is read in order by one task, so its header is its record with the
+    smallest running id. Header lines repeated inside a file are dropped, too.
+    """
+    headers = (records.withColumn("_at", F.monotonically_increasing_id())
+               .groupBy("_path").agg(F.min_by("_fields", "_at").alias("_names")))
+    exported = {column: name for name, column in EXPORT_HEADERS.items()}
+    found = headers.select("_path", "_names", *[
+        F.greatest(*[F.array_position("_names", n) for n in {f.name, exported.get(f.name, f.name)}], F.lit(0))
+        .cast("int").alias(f"_at_{f.name}") for f in RAW_LINE_SCHEMA.fields])
+    lines = records.join(found, "_path").filter(~F.col("_fields").eqNullSafe(F.col("_names")))
+    of_file = {"file_name": F.col("_file"), "landed_at": F.col("_mtime")}
+    return lines.select(*[
+        F.when(F.col(f"_at_{f.name}") > 0, F.get("_fields", F.col(f"_at_{f.name}") - 1).try_cast(f.dataType))
+        .otherwise(of_file.get(f.name, F.lit(None)).cast(f.dataType)).alias(f.name) for f in RAW_LINE_SCHEMA.fields])
+
+
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Landed CSV exports as raw order lines, every field read as text.
 
     Columns bind by header name (export headers or the raw column names), in
-    any order; ``file_name`` comes from the file each line was read from and
-    ``landed_at`` from that file's modification time. Doubled quotes inside
-    quoted fields are unescaped; missing-value tokens stay text until
-    ``scan_raw_lines`` maps them to null.
+    any order and for each file on its own; ``file_name`` comes from the file
+    each line was read from and ``landed_at`` from that file's modification
+    time. Doubled quotes inside quoted fields are unescaped; missing-value
+    tokens stay text until ``scan_raw_lines`` maps them to null.
     """
-    from pyspark.sql import functions as F
-
-    from tillwise.sources.tables import RAW_LINE_SCHEMA
-
-    text = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-            .option("multiLine", "true").option("inferSchema", "false")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", None).option("emptyValue", "").csv(path))
-    renamed = text.select(*[F.col(f"`{c}`").alias(EXPORT_HEADERS.get(c, c)) for c in text.columns],
-                          F.col("_metadata.file_name").alias("_file"),
-                          F.col("_metadata.file_modification_time").alias("_mtime"))
-    present = set(renamed.columns)
-    cols = []
-    for field in RAW_LINE_SCHEMA.fields:
-        if field.name == "file_name" and "file_name" not in present:
-            cols.append(F.col("_file").alias("file_name"))
-        elif field.name == "landed_at" and "landed_at" not in present:
-            cols.append(F.col("_mtime").cast("timestamp").alias("landed_at"))
-        elif field.name in present:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return renamed.select(*cols)
+    return bind_by_header(csv_fields(spark.read, path))

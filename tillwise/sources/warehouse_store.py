@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.sources.commit_log import path_exists
 from tillwise.sources.tables import STAR_SCHEMAS, Star, conform, read_parquet_table
+from tillwise.sources.tables import read_star as read_tables
 
 LOG_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()), T.StructField("file_name", T.StringType()),
@@ -33,13 +35,6 @@ LOG_SCHEMA = T.StructType([
 STREAM_PREFIX = "micro-batch-"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 @dataclass
 class WarehouseStore:
     spark: SparkSession
@@ -51,7 +46,7 @@ class WarehouseStore:
 
     def commit_log(self) -> DataFrame:
         path = self._path("_loads")
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 
@@ -74,22 +69,22 @@ class WarehouseStore:
         else:
             out = self.spark.createDataFrame([], schema)
         path = self._path(name)
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             added = self.spark.read.schema(T.StructType(schema.fields + [
                 T.StructField("load_id", T.StringType())])).parquet(path)
             committed = self.commit_log().select("load_id").distinct()
-            out = out.unionByName(conform(added.join(F.broadcast(committed), "load_id", "left_semi"), schema))
+            out = out.unionByName(conform(added.join(committed, "load_id", "left_semi"), schema))
         return out
 
     def increments(self, name: str, schema: T.StructType) -> DataFrame:
         """Committed rows of a table that only loads write (no base table)."""
         path = self._path(name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         added = self.spark.read.schema(T.StructType(schema.fields + [
             T.StructField("load_id", T.StringType())])).parquet(path)
         committed = self.commit_log().select("load_id").distinct()
-        return conform(added.join(F.broadcast(committed), "load_id", "left_semi"), schema)
+        return conform(added.join(committed, "load_id", "left_semi"), schema)
 
     def star(self, with_fact_dates: bool = False) -> Star:
         """The committed star schema. ``with_fact_dates`` keeps the ``order_date``
@@ -107,18 +102,20 @@ class WarehouseStore:
         else:
             out = self.spark.createDataFrame([], schema)
         path = self._path("fact_sales")
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             added = self.spark.read.schema(T.StructType(schema.fields + [
                 T.StructField("load_id", T.StringType())])).parquet(path)
             committed = self.commit_log().select("load_id").distinct()
-            out = out.unionByName(conform(added.join(F.broadcast(committed), "load_id", "left_semi"), schema))
+            out = out.unionByName(conform(added.join(committed, "load_id", "left_semi"), schema))
         return out
 
     def create_if_absent(self) -> list[str]:
         """Create empty star tables that neither a base warehouse nor an earlier
-        load provides; returns the names created."""
+        load provides; returns the names created. Notes where the base tables lie."""
+        if self.base_dir is not None and not path_exists(self.spark, self._path("_base")):
+            self.spark.createDataFrame([(self.base_dir,)], "base_dir string").write.parquet(self._path("_base"))
         missing = [name for name in STAR_SCHEMAS
-                   if self.base_dir is None and not _exists(self.spark, self._path(name))]
+                   if self.base_dir is None and not path_exists(self.spark, self._path(name))]
         if missing:
             load_id = f"create-{uuid.uuid4().hex}"
             for name in missing:
@@ -139,13 +136,16 @@ class WarehouseStore:
         records.coalesce(1).write.mode("append").parquet(self._path("_loads"))
 
 
-def ensure_folder(spark: SparkSession, path: str) -> None:
-    """Create ``path`` if absent (the star tables are created on first write)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        fs.mkdirs(hpath)
+def open_warehouse(spark: SparkSession, folder: str) -> WarehouseStore:
+    """The store that loads have written below ``folder``, on the base tables it began with."""
+    base = f"{folder.rstrip('/')}/_base"
+    found = spark.read.parquet(base).first() if path_exists(spark, base) else None
+    return WarehouseStore(spark, folder.rstrip("/"), found["base_dir"] if found else None)
 
 
-__all__ = ["WarehouseStore", "ensure_folder", "LOG_SCHEMA"]
+def read_star(spark: SparkSession, folder: str) -> Star:
+    """The star schema under ``folder``: a warehouse that loads have written, or
+    plain ``<name>.parquet`` tables."""
+    if path_exists(spark, f"{folder.rstrip('/')}/_loads"):
+        return open_warehouse(spark, folder).star()
+    return read_tables(spark, folder)

@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from tillwise.plans.warehouse_jobs import FILE_STATS_SCHEMA, load_batch
 from tillwise.session import new_run_folder
+from tillwise.sources.csv_io import bind_by_header
 from tillwise.sources.warehouse_store import WarehouseStore
-from tillwise.streaming.landing import landed_lines_stream, run_to_completion
+from tillwise.streaming.landing import landed_csv_stream, landed_lines_stream, run_to_completion
 
 
 def run_ingest(spark: SparkSession, source: str, store: WarehouseStore,
-               max_files_per_trigger: int | None = None) -> WarehouseStore:
-    """Load every file under ``source`` that the store has not loaded yet."""
+               max_files_per_trigger: int | None = None, csv: bool = False) -> WarehouseStore:
+    """Load every file under ``source`` (Parquet, or CSV exports) that the store has not loaded yet."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The first load audits the warehouse it builds on; later ones only add to audited tables.
-        load_batch(spark, store, batch, full_audit=batch_id == 0, micro_batch=batch_id)
+        lines = bind_by_header(batch) if csv else batch
+        load_batch(spark, store, lines, full_audit=batch_id == 0, micro_batch=batch_id)
 
-    run_to_completion(landed_lines_stream(spark, source, max_files_per_trigger), handle,
+    stream = landed_csv_stream if csv else landed_lines_stream
+    run_to_completion(stream(spark, source, max_files_per_trigger), handle,
                       f"{store.root}/_source")
     return store
 
