@@ -37,6 +37,9 @@ CASES = {
     "state_coordinates_by_prefix": (report_jobs.state_coordinates_by_prefix,
                                     reports_sql.STATE_COORDINATES_BY_PREFIX_SQL),
     "headline_by_region_year": (report_jobs.headline_by_region_year, reports_sql.HEADLINE_BY_REGION_YEAR_SQL),
+    "customer_lifetime": (report_jobs.customer_lifetime, reports_sql.CUSTOMER_LIFETIME_SQL),
+    "suspected_double_loads": (report_jobs.suspected_double_loads, reports_sql.SUSPECTED_DOUBLE_LOADS_SQL),
+    "warehouse_sql": (report_jobs.warehouse_sql, report_jobs.ORDERS_BY_MODE_AND_YEAR),
     "scan_raw_lines": (cleaning_jobs.scan_raw_lines, clean_sql.SCAN_RAW_LINES_SQL),
     "parse_line_fields": (cleaning_jobs.parse_line_fields, clean_sql.PARSE_LINE_FIELDS_SQL),
     "clean_orders": (cleaning_jobs.clean_orders, clean_sql.CLEAN_ORDERS_SQL),

@@ -1,13 +1,14 @@
 """Command line: run a report, the cleaning job, a load, a streaming ingest or the mining job.
 
     python -m tillwise report sales_by_category --tables DIR [--region West --start 2024-01-01 --end 2024-12-31]
-    python -m tillwise clean --tables DIR --out DIR
-    python -m tillwise load --tables DIR --warehouse DIR [--incremental-audit]
-    python -m tillwise ingest --landing PATH --warehouse DIR [--base DIR] [--max-files N]
+    python -m tillwise clean (--tables DIR | --csv PATH) --out DIR
+    python -m tillwise load (--tables DIR | --csv PATH) --warehouse DIR [--incremental-audit]
+    python -m tillwise ingest --landing PATH --warehouse DIR [--base DIR] [--max-files N] [--csv]
     python -m tillwise mine --tables DIR --out DIR
 
 ``--tables`` is a folder of ``<name>.parquet`` tables (landed ``order_lines``, the
-star schema, ``state_centers``). Results are shown, or written as Parquet
+star schema, ``state_centers``); reports and mining also take a folder that
+``load`` or ``ingest`` has written. Results are shown, or written as Parquet
 under ``--out``. Stateful work goes below ``spark.checkpoint.dir``.
 """
 
@@ -17,6 +18,8 @@ import argparse
 import datetime as dt
 import inspect
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tillwise.session import build_session
 
 
@@ -24,6 +27,12 @@ def _date(text: str | None) -> dt.date | None:
     return dt.date.fromisoformat(text) if text else None
 
 
+def _landed_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    from tillwise.sources.csv_io import read_landed_csv
+    from tillwise.sources.tables import read_order_lines
+    return read_landed_csv(spark, args.csv) if args.csv else read_order_lines(spark, args.tables)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tillwise")
     parser.add_argument("--master", default=None, help="Spark master; default: the environment's")
@@ -40,11 +49,13 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--out")
 
     cl = sub.add_parser("clean", help="write cleaned and quarantined lines")
-    cl.add_argument("--tables", required=True)
+    cl.add_argument("--tables")
+    cl.add_argument("--csv", help="headed CSV exports instead of a table of landed lines")
     cl.add_argument("--out", required=True)
 
     ld = sub.add_parser("load", help="load landed lines into a warehouse")
-    ld.add_argument("--tables", required=True)
+    ld.add_argument("--tables", help="landed lines beside the base warehouse tables")
+    ld.add_argument("--csv", help="headed CSV exports instead of a table of landed lines")
     ld.add_argument("--warehouse", required=True)
     ld.add_argument("--incremental-audit", action="store_true")
 
@@ -52,6 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--landing", required=True)
     ing.add_argument("--warehouse", required=True)
     ing.add_argument("--base")
+    ing.add_argument("--csv", action="store_true", help="the landed files are CSV exports")
     ing.add_argument("--max-files", type=int)
 
     mn = sub.add_parser("mine", help="segmentation and forecasts")
@@ -74,23 +86,21 @@ def main(argv: list[str] | None = None) -> None:
             df.show(50, truncate=False)
     elif args.command == "clean":
         from tillwise.plans.cleaning_jobs import run_cleaning
-        from tillwise.sources.tables import read_order_lines
-        run_cleaning(spark, read_order_lines(spark, args.tables), args.out).show()
+        run_cleaning(spark, _landed_lines(spark, args), args.out).show()
     elif args.command == "load":
         from tillwise.plans.warehouse_jobs import load_batch
-        from tillwise.sources.tables import read_order_lines
         from tillwise.sources.warehouse_store import WarehouseStore
         store = WarehouseStore(spark, args.warehouse, args.tables)
-        load_batch(spark, store, read_order_lines(spark, args.tables), not args.incremental_audit).show()
+        load_batch(spark, store, _landed_lines(spark, args), not args.incremental_audit).show()
     elif args.command == "ingest":
         from tillwise.sources.warehouse_store import WarehouseStore
         from tillwise.streaming.ingest import ingested_files, run_ingest
         store = WarehouseStore(spark, args.warehouse, args.base)
-        run_ingest(spark, args.landing, store, args.max_files)
+        run_ingest(spark, args.landing, store, args.max_files, args.csv)
         ingested_files(store).show(50, truncate=False)
     elif args.command == "mine":
         from tillwise.plans.mining_jobs import run_mining_tables
-        from tillwise.sources.tables import read_star
+        from tillwise.sources.warehouse_store import read_star
         for name, df in run_mining_tables(spark, read_star(spark, args.tables)).items():
             df.write.mode("errorifexists").parquet(f"{args.out}/{name}")
 

@@ -267,6 +267,28 @@ def headline_by_region_year(wide: DataFrame) -> DataFrame:
                       "total_orders", "total_products", "unique_customers")
 
 
+def customer_lifetime(wide: DataFrame) -> DataFrame:
+    """First and last order month, active months and total sales per customer."""
+    monthly = wide.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        exact_sum("sales").alias("sales_dec"))
+    return monthly.groupBy("customer_id").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("month").alias("active_months"),
+        F.sum("sales_dec").cast("double").alias("total_sales"))
+
+
+def suspected_double_loads(star: Star) -> DataFrame:
+    """Facts equal to one with a smaller key in everything but their keys, as
+    left by a batch that was loaded twice; date pairs compare by their dates."""
+    same = ["order_id", "product_id", "customer_id", "ship_mode", "sales", "order_date", "ship_date"]
+    facts = star.fact_sales.select("sales_id", "time_id", *same[:5]).join(
+        star.dim_time.select("time_id", "order_date", "ship_date"), "time_id", "left")
+    repeated = (facts.groupBy(*same).agg(F.min("sales_id").alias("first_sales_id"), F.count(F.lit(1)).alias("n"))
+                .filter("n > 1").select("first_sales_id", *[F.col(c).alias(f"_{c}") for c in same]))
+    equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in same]
+    return facts.join(repeated, equal).filter("sales_id > first_sales_id").select(
+        "sales_id", "first_sales_id", "order_id", "order_date", "sales")
+
+
 def approx_distinct_counts(wide: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Exact lines and HyperLogLog estimates of distinct orders and customers
     per (region, year), within about 1%. Each estimate is a small binary sketch

@@ -158,3 +158,16 @@ SALES_BY_MAP_POINT_SQL = _CENTER_KEYS + ", " + _FILTERED[len("WITH "):] + f"""
 , agg AS (SELECT state, {_SUM} AS sales FROM filtered WHERE state IS NOT NULL GROUP BY state)
 SELECT a.state, coalesce(k.latitude, 0.0) AS latitude, coalesce(k.longitude, 0.0) AS longitude, a.sales
 FROM agg a LEFT JOIN keys k ON lower(regexp_replace(a.state, '^\\s+|\\s+$', '', 'g')) = k.k"""
+
+CUSTOMER_LIFETIME_SQL = _WIDE + f"""
+SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS first_month,
+       CAST(date_trunc('month', max(order_date)) AS DATE) AS last_month,
+       count(DISTINCT date_trunc('month', order_date)) AS active_months, {_SUM} AS total_sales
+FROM wide GROUP BY customer_id"""
+
+SUSPECTED_DOUBLE_LOADS_SQL = """
+SELECT sales_id, first_sales_id, order_id, order_date, sales FROM (
+  SELECT f.*, t.order_date, min(sales_id) OVER (PARTITION BY order_id, product_id, customer_id, ship_mode, sales,
+                                                order_date, ship_date) AS first_sales_id
+  FROM fact_sales f LEFT JOIN dim_time t ON f.time_id = t.time_id)
+WHERE sales_id > first_sales_id"""

@@ -14,7 +14,7 @@ from tillwise.functions.money import exact_sum
 from tillwise.operators import geo, reports
 from tillwise.operators.reports import ALL, NO_FILTER, SalesFilter
 from tillwise.session import new_run_folder
-from tillwise.sources.tables import read_state_centers
+from tillwise.sources.tables import read_state_centers, register_star_views
 from tillwise.sources.warehouse_store import read_star
 
 
@@ -146,6 +146,25 @@ def headline_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.headline_by_region_year(_all_rows(spark, base_dir))
 
 
+def customer_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_lifetime(_all_rows(spark, base_dir))
+
+
+def suspected_double_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.suspected_double_loads(read_star(spark, base_dir))
+
+
+ORDERS_BY_MODE_AND_YEAR = """
+SELECT f.ship_mode, t.year, COUNT(DISTINCT f.order_id) AS orders, SUM(f.sales) AS sales
+FROM fact_sales f JOIN dim_time t ON f.time_id = t.time_id GROUP BY f.ship_mode, t.year"""
+
+
+def warehouse_sql(spark: SparkSession, base_dir: str, statement: str = ORDERS_BY_MODE_AND_YEAR) -> DataFrame:
+    """Any SQL query over the warehouse tables by name."""
+    register_star_views(read_star(spark, base_dir))
+    return spark.sql(statement)
+
+
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_distinct_counts(_all_rows(spark, base_dir))
 
