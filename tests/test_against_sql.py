@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tests.helpers import canonical, duck
-from tillwise.operators import clean_sql, forecast_sql, reports_sql, warehouse_sql
+from tillwise.operators import behaviour_sql, clean_sql, forecast_sql, reports_sql, warehouse_sql
 from tillwise.plans import cleaning_jobs, mining_jobs, report_jobs, warehouse_jobs
 from tillwise.streaming import daily_sales, streaming_sql, summaries
 
@@ -21,6 +21,13 @@ CASES = {
     "ship_delay_by_mode": (report_jobs.ship_delay_by_mode, reports_sql.SHIP_DELAY_BY_MODE_SQL),
     "category_growth": (report_jobs.category_growth, reports_sql.CATEGORY_GROWTH_SQL),
     "repeat_customers": (report_jobs.repeat_customers, reports_sql.REPEAT_CUSTOMERS_SQL),
+    "late_shipments": (report_jobs.late_shipments, behaviour_sql.LATE_SHIPMENTS_SQL),
+    "cohort_retention": (report_jobs.cohort_retention, behaviour_sql.COHORT_RETENTION_SQL),
+    "products_bought_together": (report_jobs.products_bought_together, behaviour_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "unusual_sales_days": (report_jobs.unusual_sales_days, behaviour_sql.UNUSUAL_SALES_DAYS_SQL),
+    "customer_history": (warehouse_jobs.customer_history, behaviour_sql.CUSTOMER_HISTORY_SQL),
+    "conform_customer_addresses": (warehouse_jobs.conform_customer_addresses,
+                                   behaviour_sql.CONFORM_CUSTOMER_ADDRESSES_SQL),
     "region_sales_share": (report_jobs.region_sales_share, reports_sql.REGION_SALES_SHARE_SQL),
     "category_sales_share": (report_jobs.category_sales_share, reports_sql.CATEGORY_SALES_SHARE_SQL),
     "daily_sales": (report_jobs.daily_sales, reports_sql.DAILY_SALES_SQL),

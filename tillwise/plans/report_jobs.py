@@ -7,11 +7,13 @@ Parquet, and returns the report under the given filter (default: none).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import exact_sum
-from tillwise.operators import geo, reports
+from tillwise.operators import behaviour, geo, reports
 from tillwise.operators.reports import ALL, NO_FILTER, SalesFilter
 from tillwise.session import new_run_folder
 from tillwise.sources.tables import read_state_centers, register_star_views
@@ -150,6 +152,26 @@ def customer_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_lifetime(_all_rows(spark, base_dir))
 
 
+def late_shipments(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER) -> DataFrame:
+    """Write the filtered lines that shipped late to a folder of this run and
+    count them per region and month."""
+    judged = behaviour.judged_shipments(_all_rows(spark, base_dir), _view(spark, base_dir, flt))
+    judged.filter("late").drop("late").write.parquet(f"{new_run_folder(spark, 'late_shipments')}/late_lines")
+    return behaviour.late_shipments(judged)
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return behaviour.cohort_retention(_all_rows(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    return behaviour.products_bought_together(read_star(spark, base_dir).fact_sales, n)
+
+
+def unusual_sales_days(spark: SparkSession, base_dir: str, window: int = 28, limit: float = 3.0) -> DataFrame:
+    return behaviour.unusual_sales_days(_all_rows(spark, base_dir), window, limit)
+
+
 def suspected_double_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.suspected_double_loads(read_star(spark, base_dir))
 
@@ -253,3 +275,39 @@ def dashboard_report(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_F
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def publish_dashboard(spark: SparkSession, base_dir: str, flt: SalesFilter = NO_FILTER, n: int = 10,
+                      in_state: str = ALL, out_dir: str | None = None) -> DataFrame:
+    """The figures of all dashboard pages as one long table for other tools.
+
+    The filtered lines are written once, as the table ``filtered_detail``; every
+    figure is computed from them and written to the table ``dashboard``, which is
+    returned. Both lie under ``out_dir``, by default a folder of this run.
+    """
+    out_dir = out_dir or new_run_folder(spark, "published")
+    _view(spark, base_dir, flt).write.parquet(f"{out_dir}/filtered_detail")
+    detail = spark.read.parquet(f"{out_dir}/filtered_detail")
+    headline = reports.home_headline(detail).select(F.explode(F.create_map(*[
+        part for c in ("total_sales", "total_orders", "total_products", "unique_customers")
+        for part in (F.lit(c), F.col(c).cast("double"))])).alias("entry", "sales"))
+    figures = {
+        "home_headline": (headline, "entry"),
+        "sales_by_category": (reports.sales_by_category(detail), "category"),
+        "sales_by_sub_category": (reports.sales_by_sub_category(detail), "sub_category"),
+        "sales_by_region": (reports.sales_by_region(detail), "region"),
+        "daily_sales": (reports.daily_sales(detail), "order_date"),
+        "top_products": (reports.top_products(detail, n), "product_name"),
+        "top_product_per_city": (reports.top_product_per_city(detail), "city"),
+        "top_cities": (reports.top_cities(detail, n, in_state), "city"),
+        "sales_by_map_point": (geo.sales_by_map_point(detail, read_state_centers(spark, base_dir)), "state"),
+    }
+    only = lambda table, name, column, kind: (F.col(column) if name == table else F.lit(None)).cast(kind).alias(
+        "detail" if kind == "string" else column)
+    rows = [df.select(F.lit(name).alias("table_name"), F.col(entry).cast("string").alias("entry"),
+                      only("top_product_per_city", name, "product_name", "string"), F.col("sales").alias("value"),
+                      only("sales_by_map_point", name, "latitude", "double"),
+                      only("sales_by_map_point", name, "longitude", "double"))
+            for name, (df, entry) in figures.items()]
+    reduce(DataFrame.unionByName, rows).write.parquet(f"{out_dir}/dashboard")
+    return spark.read.parquet(f"{out_dir}/dashboard")

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwise.operators import clean, warehouse
+from tillwise.operators import addresses, clean, reports, warehouse
+from tillwise.plans.cleaning_jobs import clean_schema
 from tillwise.session import new_run_folder, remove_run_folder
-from tillwise.sources.tables import STAR_SCHEMAS, Star, read_order_lines
+from tillwise.sources.csv_io import read_landed_csv, write_csv
+from tillwise.sources.tables import STAR_SCHEMAS, Star, read_order_lines, read_state_centers
 from tillwise.sources.warehouse_store import STREAM_PREFIX, WarehouseStore, read_star
 
 
@@ -75,6 +77,18 @@ def customer_address_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.customer_address_conflicts(read_star(spark, base_dir).dim_customer, _batch(spark, base_dir))
 
 
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the dated address history of the landed lines' customers."""
+    return _written(addresses.customer_history(_batch(spark, base_dir)), "customer_history")
+
+
+def conform_customer_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the customer dimension with agreed spellings; returns its addresses."""
+    conformed = addresses.conform_customer_addresses(read_star(spark, base_dir).dim_customer,
+                                                     read_state_centers(spark, base_dir))
+    return _written(conformed, "dim_customer").select("customer_id", "city", "state", "state_code", "postal_code")
+
+
 def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of several tables from one job."""
     parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n") for name, df in tables.items()]
@@ -190,3 +204,15 @@ def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     run whose base tables are the star schema under ``base_dir``."""
     store = WarehouseStore(spark, new_run_folder(spark, "warehouse"), base_dir)
     return load_batch(spark, store, read_order_lines(spark, base_dir))
+
+
+def report_from_exports(spark: SparkSession, exports: str, store: WarehouseStore) -> DataFrame:
+    """From headed CSV exports to the headline figures per region and year.
+
+    The exports are cleaned and loaded into ``store``, which keeps the rejected
+    lines with their reasons; the cleaned lines are also written as headed CSV
+    to a folder of this run. The figures come from the warehouse as written.
+    """
+    load_batch(spark, store, read_landed_csv(spark, exports))
+    write_csv(store.increments("cleaned_lines", clean_schema()), f"{new_run_folder(spark, 'exports')}/cleaned_csv")
+    return reports.headline_by_region_year(reports.wide_sales_view(store.star()))

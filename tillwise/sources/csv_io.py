@@ -27,9 +27,9 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headed CSV files under ``path``."""
-    (df.write.mode(mode).options(**_COMMON)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as headed CSV files under ``path``, with a folder for each value of ``partition_by``."""
+    (df.write.mode(mode).partitionBy(*partition_by).options(**_COMMON)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").option("escapeQuotes", "true")
      .csv(path))
