@@ -52,8 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and the text they decode to."""
-    encoded = token_codec.encode_texts(docs, tokenizer_path(), ("doc_id", "source"))
-    return token_codec.decode_ids(encoded, tokenizer_path())
+    return token_codec.encode_texts(docs, tokenizer_path(), ("doc_id", "source"), decode=True)
 
 
 STAGES = [

@@ -31,6 +31,8 @@ def test_round_trip_matches_the_library(docs, expected):
     rows = token_codec.decode_ids(token_codec.encode_texts(docs, PATH, ("doc_id", "ids")), PATH).collect()
     assert {r.doc_id: r.ids for r in rows} == expected
     assert all(r.decoded == library.decode(expected[r.doc_id], skip_special_tokens=False) for r in rows)
+    at_once = token_codec.encode_texts(docs, PATH, decode=True).collect()
+    assert {(r.doc_id, r.decoded) for r in at_once} == {(r.doc_id, r.decoded) for r in rows}
 
 
 @pytest.mark.parametrize("chunk,overlap", [(1 << 15, 512), (64, 16), (7, 2)])
