@@ -70,11 +70,21 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
         monkeypatch.setattr(similar_texts, "LEAF", leaf)
         rows = {r.doc_id: r for r in similar_texts.similar_texts(docs, recall=1 - 1e-9).collect()}
         assert [rows[i].class_id for i in range(len(texts))] == least
-        if leaf == 512:
-            assert [rows[i].links for i in range(len(texts))] == links
+        assert [rows[i].links for i in range(len(texts))] == links
     assert similar_texts.similar_texts(docs.limit(0)).count() == 0
 
 
+def test_pairs_on_crowded_paths_are_found_as_surely_as_others(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "LEAF", 1)  # every shared path counts as crowded and is split to the end
+    rng = random.Random(9)
+    rows = []
+    for i in range(400):  # invented pairs at a similarity of just over 0.8
+        words = [f"t{rng.randrange(10**9)}" for _ in range(120)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-12] + ["new"] * 12))]
+    found = similar_texts.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.links != 1] == []
+
+
 def test_vector_searches_against_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 16)) * rng.uniform(0.2, 3, size=(600, 1))

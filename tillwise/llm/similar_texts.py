@@ -5,7 +5,8 @@ sampled shared tokens: in each run, a set follows the path of its smallest
 tokens under random orders, and two sets stay together with the probability of
 their similarity. Paths that few sets share end in a leaf, where all pairs are
 compared exactly; crowded ones are split on. Runs repeat until a pair at the
-threshold is missed less often than the target recall allows.
+threshold is missed less often than the target recall allows. Every split can
+part a pair, so sets on crowded paths go through more runs than the others.
 
 Equal texts are one set. A leaf returns one row per set, never its pairs: how
 many documents the set is linked to, and the smallest set it is connected to.
@@ -49,9 +50,32 @@ def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return token, begin
 
 
+def survival(threshold: float, splits: int) -> float:
+    """The probability that two sets of similarity ``threshold`` still share a
+    path of one run after so many splits. The paths of a run that follow the
+    same order stay shared or part together."""
+    second = min(1 / threshold - 1, 1)
+    shared = {0: 1 - threshold, 1: threshold}
+    for _ in range(splits):
+        after: dict[int, float] = {}
+        for n, p in shared.items():
+            for k in range(n + 1):
+                forked = p * math.comb(n, k) * second ** k * (1 - second) ** (n - k)
+                for left, chance in ((n + k, threshold ** 2), (n, threshold * (1 - threshold)),
+                                     (k, threshold * (1 - threshold)), (0, (1 - threshold) ** 2)):
+                    after[left] = after.get(left, 0) + forked * chance
+        shared = after
+    return 1 - shared[0]
+
+
+def runs_needed(threshold: float, recall: float, splits: int) -> int:
+    """Runs until a pair at the threshold has met with the probability ``recall``."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - survival(threshold, splits)))
+
+
 def _signatures(docs: DataFrame, runs: int) -> DataFrame:
     """``doc_id``, ``text_key`` (equal for equal word sequences, null without
-    words) and ``path``, the set's smallest token for each run and level."""
+    words) and ``path``, a hash of the set's smallest token for each run and level."""
     orders = np.random.default_rng(3).integers(1, 2**63, runs * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def make():
@@ -61,11 +85,11 @@ def _signatures(docs: DataFrame, runs: int) -> DataFrame:
             some = np.flatnonzero(np.diff(begin) > 0)
             first = begin[:-1][some]
             place = np.arange(len(token)) - np.repeat(begin[:-1], np.diff(begin))
-            path = np.zeros((len(some), len(orders)), np.int64)
+            path = np.zeros((len(some), len(orders)), np.int32)
             keys = np.zeros((len(some), 2), np.uint64)
             if len(some):
                 for i, order in enumerate(orders):
-                    path[:, i] = np.minimum.reduceat(token * order, first).view(np.int64)
+                    path[:, i] = (mix(np.minimum.reduceat(token * order, first)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 for i in range(2):
                     placed = mix(token + np.uint64(i) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                     keys[:, i] = np.add.reduceat(placed, first)
@@ -79,17 +103,33 @@ def _signatures(docs: DataFrame, runs: int) -> DataFrame:
 
         return sign
 
-    return map_texts(docs, make, "text_key binary, path array<long>")
+    return map_texts(docs, make, "text_key binary, path array<int>")
+
 
+def _first_nodes(sets: DataFrame, runs: range) -> DataFrame:
+    """``(set_id, run, node)``: where each set's path begins in each of the runs."""
+    starts = F.transform(F.sequence(F.lit(runs.start), F.lit(runs.stop - 1)),
+                         lambda r: F.struct(r.alias("run"), F.xxhash64(r, F.get("path", r * LEVELS)).alias("node")))
+    return sets.select("set_id", F.explode(starts).alias("at")).select("set_id", "at.run", "at.node")
 
-def _leaves(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
-    """``(leaf, set_id)`` for all leaves of at least two sets, one of each membership."""
-    at = sets.select("set_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.xxhash64(
-        r, F.get("path", r * LEVELS)))).alias("run", "node"))
+
+def _sized(at: DataFrame) -> DataFrame:
+    """``at`` with the number ``n`` of sets in each node, without those that are alone."""
+    return at.join(at.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1"), "node").checkpoint()
+
+
+def _leaves(sets: DataFrame, few: int, runs: int, threshold: float) -> DataFrame:
+    """``(leaf, set_id)`` for all leaves of at least two sets, one of each membership.
+
+    All sets go through ``few`` runs, and those that meet a crowded node
+    through all ``runs``: two sets that meet in such a node are both among them.
+    """
+    sized = _sized(_first_nodes(sets, range(few)))
+    crowding = sized.filter(F.col("n") > LEAF).select("set_id").distinct()
+    if runs > few and not crowding.isEmpty():
+        sized = sized.union(_sized(_first_nodes(sets.join(crowding, "set_id", "left_semi"), range(few, runs))))
     done = None
     for level in range(1, LEVELS + 1):
-        sizes = at.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
-        sized = at.join(sizes, "node").checkpoint()
         small = sized.filter(F.col("n") <= LEAF).select(F.col("node").alias("leaf"), "set_id")
         done = small if done is None else done.union(small)
         crowded = sized.filter(F.col("n") > LEAF)
@@ -107,7 +147,8 @@ def _leaves(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
         second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < int(1000 * (1 / threshold - 1))
         step = lambda run: F.xxhash64("node", F.get("path", F.pmod(run, F.lit(runs)) * LEVELS + level))
         nexts = F.when(second, F.array(step(F.col("run")), step(F.col("run") + 1))).otherwise(F.array(step(F.col("run"))))
-        at = crowded.join(sets.select("set_id", "path"), "set_id").select("set_id", "run", F.explode(nexts).alias("node"))
+        sized = _sized(crowded.join(sets.select("set_id", "path"), "set_id")
+                       .select("set_id", "run", F.explode(nexts).alias("node")))
     done = done.distinct()
     members = done.groupBy("leaf").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who"),
                                        F.min("set_id").alias("least"))
@@ -137,7 +178,8 @@ def link_leaf(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 
 def _link_members(threshold: float):
     """Streams rows sorted by leaf; returns for each member its links, counted in the
-    first leaf that a pair shares, and the smallest set of its connected part."""
+    first leaf that a pair shares, and the smallest set that these links connect it
+    with. Members all of whose links another leaf returns are left out."""
     def leaf_rows(rows: pd.DataFrame) -> pd.DataFrame:
         ids, copies = rows["set_id"].to_numpy(), rows["copies"].to_numpy()
         linked = link_leaf([np.frombuffer(t, np.uint32) for t in rows["tokens"]], threshold)
@@ -153,11 +195,12 @@ def _link_members(threshold: float):
             new = linked & (inside @ inside.T == 0)
         root = ids.copy()
         while True:
-            least = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+            least = np.minimum(root, np.where(new, root[None, :], np.iinfo(np.int64).max).min(axis=1))
             if (least == root).all():
                 break
             root = least
-        return pd.DataFrame({"set_id": ids, "links": new @ copies, "root": root})
+        some = new.any(axis=1)
+        return pd.DataFrame({"set_id": ids, "links": new @ copies, "root": root})[some]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -187,12 +230,12 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
     a closer one more surely; every link returned is exact.
     """
     checkpoint_root(docs.sparkSession)
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold))
+    few, runs = runs_needed(threshold, recall, 0), runs_needed(threshold, recall, LEVELS - 1)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = _signatures(docs, runs).checkpoint()
     sets = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
         F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("path").alias("path")).checkpoint()
-    leaves = _leaves(sets, runs, threshold).checkpoint()
+    leaves = _leaves(sets, few, runs, threshold).checkpoint()
     member = (leaves.groupBy("set_id").agg(F.collect_list("leaf").alias("leaves"))
               .join(sets.select("set_id", "copies"), "set_id"))
 
