@@ -17,8 +17,6 @@ from tillwise.llm.queries import tokenizer_path
 from tillwise.session import new_run_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-#: A document goes if it is at least this likely to be toxic.
-TOXIC = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, learned from all labels, takes for toxic."""
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_texts(docs, model, COLUMNS).filter(F.col("score") < TOXIC).select(*COLUMNS)
+    return toxicity.score_texts(docs, model, COLUMNS).filter(F.col("score") < toxicity.TOXIC).select(*COLUMNS)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, _table(spark, base_dir, "labels").filter(~_held_out()))
     found = toxicity.score_texts(docs, model)
     return found.select("doc_id", _held_out().alias("held_out"), "score",
-                        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ from tillwise.llm.words import Words, distinct_words, spread_forms, words_of
 SYMBOLS, ORDER, DISCOUNT = 32, 4, 0.75
 #: Labelled documents that the class models and the curve learn from, at most.
 LABELLED_ROWS = 50_000
+#: A text is called toxic if it is at least this likely to be.
+TOXIC = 0.3
 #: Evidence that a word needs to count, for three of the document's figures, and what stands for none.
 LEVELS, SLIGHT = (0.5, 1.0, 2.0), 0.003
 
