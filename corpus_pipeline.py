@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import language_id, mixing, similar_texts, token_codec, toxicity
 from tillwise.llm.queries import tokenizer_path
-from tillwise.session import new_run_folder
+from tillwise.session import checkpoint_root, new_run_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``row_id``: a document's own id can be null or stand in several rows."""
+    checkpoint_root(docs.sparkSession)
+    return docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_id")).checkpoint()
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language: those without text or letters."""
     found = language_id.identify_languages(docs, language_id.learn_languages(docs), COLUMNS)
@@ -32,9 +38,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
-    first = similar_texts.similar_texts(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep one document of each class of near copies: that of the smallest id, null last."""
+    rows = _numbered(docs)
+    classes = similar_texts.similar_texts(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    first = (rows.select("row_id", "doc_id").join(classes.select(F.col("doc_id").alias("row_id"), "class_id"), "row_id")
+             .groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")).alias("kept"))
+             .select("kept.row_id"))
+    return rows.join(first, "row_id", "left_semi").select(*COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +53,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document is returned as often as the mix takes its words, rounded: not at
     all, once or twice.
     """
-    taken = mixing.mix_sources(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    return (docs.join(taken.filter("times > 0"), "doc_id")
+    rows = _numbered(docs)
+    taken = mixing.mix_sources(rows.select(F.col("row_id").alias("doc_id"), "source", "text")).select(
+        F.col("doc_id").alias("row_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    return (rows.join(taken.filter("times > 0"), "row_id")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*COLUMNS))
 
 

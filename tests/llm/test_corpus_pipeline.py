@@ -18,3 +18,16 @@ def test_no_document_that_is_called_toxic_is_kept(spark, scratch, monkeypatch):
     toxic = {r.doc_id for r in queries.document_toxicity(spark, scratch).collect() if r.predicted}
     kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, scratch).collect()}
     assert toxic and kept == set(range(10)) - toxic
+
+
+def test_null_and_repeated_ids_neither_lose_nor_add_documents(spark, scratch):
+    texts = [(None, "a text of its own without an id"), (7, "one row that is there twice"), (7, "one row that is there twice"),
+             (None, "a copy without an id"), (3, "A copy, without an id!")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, scratch).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[0][1]), (3, texts[4][1]), (7, texts[1][1])]
+
+    # One source is taken one and a half times: 20 rows of ten words become 30.
+    same = spark.createDataFrame([(None if i < 4 else i // 2, "word " * 10, "en", "web", 50) for i in range(20)], SCHEMA)
+    mixed = [r.doc_id for r in corpus_pipeline.mix_to_weights(spark, same, scratch).collect()]
+    assert len(mixed) == 30 and 4 <= mixed.count(None) <= 8
