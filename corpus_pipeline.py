@@ -26,9 +26,9 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without text or letters."""
+    """Drop documents that are in none of the corpus's languages, and those without text or letters."""
     found = language_id.identify_languages(docs, language_id.learn_languages(docs), COLUMNS)
-    return found.filter("lang_pred != 'und'").select(*COLUMNS)
+    return found.filter(F.col("fit") >= language_id.LEAST_FIT).select(*COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

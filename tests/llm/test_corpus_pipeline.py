@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline on small invented documents."""
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -31,3 +33,17 @@ def test_null_and_repeated_ids_neither_lose_nor_add_documents(spark, scratch):
     same = spark.createDataFrame([(None if i < 4 else i // 2, "word " * 10, "en", "web", 50) for i in range(20)], SCHEMA)
     mixed = [r.doc_id for r in corpus_pipeline.mix_to_weights(spark, same, scratch).collect()]
     assert len(mixed) == 30 and 4 <= mixed.count(None) <= 8
+
+
+def test_only_texts_in_none_of_the_learned_languages_are_dropped(spark, scratch):
+    # Invented languages; no document is labelled with the third.
+    rng, stems = random.Random(1), [["bel", "nor", "tis", "ka"], ["zun", "wex", "gry", "öl"], ["фуд", "qip", "jaj", "мо"]]
+    texts = [" ".join("".join(rng.choices(stems[i % 3], k=rng.randrange(1, 4))) for _ in range(60)) for i in range(300)]
+    rows = [(i, t, ["aa", "bb", None][i % 3], "web", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (300, "12 34", "aa", "web", 5), (301, None, None, "web", 0)], SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, scratch).collect()}
+    assert kept == {i for i in range(300) if i % 3 < 2}
+
+    # Without labels nothing speaks against a text with letters.
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, scratch).count() == 300

@@ -27,6 +27,9 @@ CHAIN = 128
 ORDERS, BUCKETS = 4, 1 << 15
 #: Words in a row of one language in the sequences that the field is trained on, on average.
 STRETCH = 25
+#: A text whose fit is below this is in none of the learned languages. So many words
+#: of full fit are added to each text, so that a short one is not judged by a few words.
+LEAST_FIT, ASSUMED_WORDS = 0.6, 10
 
 
 def form_features(words: Words, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +46,12 @@ def form_features(words: Words, place: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return features, begin
 
 
+def lead(evidence: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """How far each word's evidence for its language exceeds the mean of the others."""
+    own = evidence[np.arange(len(label)), label]
+    return own - (evidence.sum(axis=1) - own) / max(evidence.shape[1] - 1, 1)
+
+
 def chain_posteriors(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over chains: ``evidence`` is (chains, words, languages)
     in logarithms, ``transitions`` has rows that add up to 1. Returns each
@@ -72,6 +81,7 @@ class LanguageModel:
     lexicon: np.ndarray      #: sorted hashes of known words
     known: np.ndarray        #: per word of the lexicon and language
     transitions: np.ndarray
+    usual_lead: np.ndarray   #: per language, the mean lead of the words it was learned from
 
     def form_evidence(self, features: np.ndarray, begin: np.ndarray, entry: np.ndarray) -> np.ndarray:
         grams = sum(self.weights[features[:, n]] for n in range(ORDERS))
@@ -83,11 +93,13 @@ class LanguageModel:
         found = self.lexicon[at] == hashes if len(self.lexicon) else np.zeros(len(hashes), bool)
         return np.where(found, at, len(self.lexicon))
 
-    def label_words(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        """The words of the texts and each word's probabilities."""
+    def label_words(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words of the texts, each word's probabilities and its fit: the lead of
+        its language, as a share of the usual one. With a single language to learn
+        from, there is no lead, and every word fits."""
         words = words_of(texts, digits=False)
         if not len(words.start):
-            return words, np.zeros((0, len(self.languages)), np.float32)
+            return words, np.zeros((0, len(self.languages)), np.float32), np.zeros(0)
         number, place = distinct_words(words)
         evidence = self.form_evidence(*form_features(words, place), self.entries(words.hash[place]))
         chains = -(-words.per_text() // CHAIN)
@@ -96,7 +108,11 @@ class LanguageModel:
         chain, at = np.repeat(before, words.per_text()) + in_text // CHAIN, in_text % CHAIN
         laid_out = np.zeros((chains.sum(), CHAIN, len(self.languages)), np.float32)
         laid_out[chain, at] = evidence[number]
-        return words, chain_posteriors(laid_out, self.transitions)[0][chain, at]
+        p = chain_posteriors(laid_out, self.transitions)[0][chain, at]
+        label = p.argmax(axis=1)
+        usual = self.usual_lead[label]
+        fit = np.where(usual > 0, lead(evidence[number], label) / np.where(usual > 0, usual, 1), 1.0)
+        return words, p, fit
 
 
 def _sample(docs: DataFrame) -> list[tuple[str, str]]:
@@ -141,7 +157,7 @@ def learn_languages(docs: DataFrame, steps: int = 40) -> LanguageModel | None:
     k = len(languages)
     lexicon = np.sort(words.hash[place[times >= 5]])
     model = LanguageModel(languages, np.zeros((1 + ORDERS * BUCKETS, k), np.float32), lexicon,
-                          np.zeros((len(lexicon) + 1, k), np.float32), np.full((k, k), 1 / k, np.float32))
+                          np.zeros((len(lexicon) + 1, k), np.float32), np.full((k, k), 1 / k, np.float32), np.zeros(k))
     entry = model.entries(words.hash[place])
 
     padded = -(-len(label) // CHAIN) * CHAIN
@@ -173,19 +189,25 @@ def learn_languages(docs: DataFrame, steps: int = 40) -> LanguageModel | None:
             part += 0.05 * (first[i] / (1 - 0.9 ** step)) / (np.sqrt(second[i] / (1 - 0.99 ** step)) + 1e-3)
         row = np.exp(free - free.max(axis=1, keepdims=True))
         model.transitions[:] = row / row.sum(axis=1, keepdims=True)
+    if k > 1:
+        leads = lead(model.form_evidence(features, begin, entry)[number], label)
+        model.usual_lead = np.bincount(label, leads, k) / np.maximum(np.bincount(label, minlength=k), 1)
     return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``carry``, ``lang_pred``, ``score`` (the mean probability of
-    that language over the text's words) and ``switches``, how often the
-    language changes from one word to the next.
-
-    Texts that are null or hold no letter get ``und`` and score 0, as do all
-    texts if there is no model.
+    that language over the text's words), ``switches``, how often the
+    language changes from one word to the next, and ``fit``: how strongly the
+    words speak for their languages, where 1 is usual for learned ones and less
+    than ``LEAST_FIT`` means that the text is in none of them.
+
+    Texts that are null or hold no letter get ``und``, score 0 and fit 0. If
+    there is no model, all texts get ``und`` and score 0, and those with a
+    letter fit 1, as nothing speaks against them.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in carry if c not in ("lang_pred", "score", "switches")]
+    kept = [c for c in carry if c not in ("lang_pred", "score", "switches", "fit")]
     has_letter = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(*dict.fromkeys([*kept, "text"]), has_letter.alias("text has a letter"))
 
@@ -193,8 +215,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, carry: tupl
         def identify(texts: pa.Array) -> list:
             model = shared.value
             if model is None:
-                return [pa.nulls(len(texts), pa.string()), np.zeros(len(texts)), np.zeros(len(texts), np.int32)]
-            words, p = model.label_words(texts)
+                return [pa.nulls(len(texts), pa.string()), np.zeros(len(texts)), np.zeros(len(texts), np.int32),
+                        np.ones(len(texts))]
+            words, p, word_fit = model.label_words(texts)
             sums = np.concatenate([np.zeros((1, p.shape[1])), np.cumsum(p, axis=0, dtype=np.float64)])
             total = sums[words.first[1:]] - sums[words.first[:-1]]
             best = total.argmax(axis=1)
@@ -202,12 +225,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, carry: tupl
             label, text = p.argmax(axis=1), words.text_of()
             changed = (label[1:] != label[:-1]) & (text[1:] == text[:-1])
             switches = np.bincount(text[1:][changed], minlength=len(texts)).astype(np.int32)
-            return [pa.array(model.languages).take(pa.array(best)), np.clip(score, 0, 1), switches]
+            fit = ((np.bincount(text, word_fit, len(texts)) + ASSUMED_WORDS) / (words.per_text() + ASSUMED_WORDS))
+            return [pa.array(model.languages).take(pa.array(best)), np.clip(score, 0, 1), switches, fit]
 
         return identify
 
-    found = map_texts(rows, make, "lang_pred string, score double, switches int", (*kept, "text has a letter"))
+    found = map_texts(rows, make, "lang_pred string, score double, switches int, fit double", (*kept, "text has a letter"))
     named = F.col("text has a letter") & F.col("lang_pred").isNotNull()
     return found.select(*kept, F.when(named, F.col("lang_pred")).otherwise("und").alias("lang_pred"),
                         F.when(named, F.col("score")).otherwise(0.0).alias("score"),
-                        F.when(named, F.col("switches")).otherwise(0).alias("switches"))
+                        F.when(named, F.col("switches")).otherwise(0).alias("switches"),
+                        F.when(F.col("text has a letter"), F.col("fit")).otherwise(0.0).alias("fit"))
