@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import (hamming_search, language_id, mixing, product_search, sharding, similar_texts, token_codec,
-                          token_counts, token_files, toxicity)
+from tillwise.llm import (hamming_search, language_id, minhash_copies, mixing, product_search, ranked_search, sharding,
+                          similar_texts, token_codec, token_counts, token_files, toxicity)
 from tillwise.session import new_run_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -94,3 +94,13 @@ def largest_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's class of near copies (similarity 0.8 or more) and its number of links."""
     return similar_texts.similar_texts(_table(spark, base_dir, "documents"))
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that share most with every item of ``benchmark``, rare terms counting more."""
+    return ranked_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's component of near copies by runs of two words, and the one that is kept."""
+    return minhash_copies.near_copies(_table(spark, base_dir, "documents"))

@@ -8,14 +8,14 @@ a time, so that a very long text needs little more room than its words do.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tillwise.llm.words import mix
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 PIECE_BYTES = 1 << 20
 
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -74,9 +74,13 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return np.concatenate(hashes), np.searchsorted(start, offsets)
 
 
-def words_in(text: str) -> list[str]:
-    return WORD.findall(text)
-
-
-def text_bytes(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).to_numpy(zero_copy_only=False)
+def pieces(text: bytes) -> Iterator[bytes]:
+    """A UTF-8 text in bounded pieces that begin and end between words."""
+    at = 0
+    while at < len(text):
+        stop = at + PIECE_BYTES
+        while stop < len(text) and not _IS_SPACE[text[stop]]:
+            gap = WHITE_SPACE.search(text, stop)
+            stop = gap.start() if gap else len(text)
+        yield text[at:stop]
+        at = stop
