@@ -53,7 +53,7 @@ def test_components_match_all_pairs(spark, monkeypatch):
         sets.append(set(zip(w, w[1:])) or {tuple(w)} - {()})
     rows = [(i, t, "clash", 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, set_key string, bucket int")
-    for block in (2048, 7):
+    for block in (1024, 7):
         monkeypatch.setattr(minhash_copies, "BLOCK", block)
         found = {r.doc_id: r for r in minhash_copies.near_copies(docs).collect()}
         assert [found[i].component_id for i in range(len(texts))] == _components(sets)

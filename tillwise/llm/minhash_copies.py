@@ -12,8 +12,8 @@ Equal sets are one node, and no bucket is turned into all of its pairs:
    buckets with others, which is the original in a group of altered copies.
 2. Links found so far join sets into components. Only buckets that still hold
    several components go on. There, sets outside the pivot's component meet
-   the other members in blocks, and the pairs whose signatures agree enough
-   are compared.
+   the other members in blocks, and those whose signatures agree on enough
+   minima are compared.
 
 Links, always confirmed on the full sets, then become components by
 alternating large-star and small-star steps.
@@ -40,8 +40,8 @@ MINIMA = BANDS * ROWS
 THRESHOLD = 80
 #: Minima that a linked pair agrees on: 192 on average, and fewer than this once in several million pairs.
 LEAST_AGREEMENT = 160
-#: Members of a bucket that one block holds, apart from those outside the pivot's component.
-BLOCK = 2048
+#: Members of a cell that one block holds, apart from those outside the pivots' component.
+BLOCK = 1024
 
 
 def shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,11 +96,9 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """``(bucket, band, set_id, n)`` for buckets of at least two sets."""
-    band = lambda i: F.struct(i.alias("band"), F.xxhash64(i, F.substring("minima", i * 2 * ROWS + 1, F.lit(2 * ROWS)))
-                              .alias("bucket"))
-    held = sets.select("set_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("at"))
-    held = held.select("set_id", "at.band", "at.bucket")
+    """``(bucket, set_id, n)`` for buckets of at least two sets."""
+    band = lambda i: F.xxhash64(i, F.substring("minima", i * 2 * ROWS + 1, F.lit(2 * ROWS)))
+    held = sets.select("set_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
     shared = held.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     return held.join(shared, "bucket")
 
@@ -114,75 +112,74 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
             .filter(F.col("common") * 100 >= (F.col("both") - F.col("common")) * THRESHOLD).select("a", "b"))
 
 
-def _block_pairs(bucket: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different components in one block that agree on enough minima,
-    left to the first band that both share, and to one block of its bucket."""
-    minima, ids, part, home = bucket["minima"], bucket["set_id"], bucket["component"], bucket["home"]
-    slice_no, band, outer = bucket["slice"][0], bucket["band"][0], bucket["outer"]
-    found_a, found_b = [], []
+def _block_links(minima: np.ndarray, sets: list[np.ndarray], ids: np.ndarray, part: np.ndarray, home: np.ndarray,
+                 outer: np.ndarray, slice_no: int) -> Iterator[tuple[int, int]]:
+    """Linked pairs of different components in one block. Of two outer members,
+    which stand in every block of their cell, the lower home compares them."""
+    size = np.array([len(s) for s in sets])
     for i in np.flatnonzero(outer):
-        # Two outer members, present in every block, are compared in the lower one of their homes.
         other = (part != part[i]) & ~outer
         if home[i] == slice_no:
             other |= (part != part[i]) & outer & ((home > slice_no) | ((home == slice_no) & (ids > ids[i])))
         at = np.flatnonzero(other)
-        same = minima[at] == minima[i]
-        enough = same.sum(axis=1) >= LEAST_AGREEMENT
-        at, same = at[enough], same[enough]
-        if len(at):
-            at = at[same.reshape(len(at), BANDS, ROWS).all(axis=2).argmax(axis=1) == band]
-            found_a.append(np.full(len(at), ids[i]))
-            found_b.append(ids[at])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *found_a]), np.concatenate([none, *found_b])
+        at = at[(minima[at] == minima[i]).sum(axis=1) >= LEAST_AGREEMENT]
+        if not len(at):
+            continue
+        run = np.concatenate([sets[j] for j in at])
+        held = sets[i][np.minimum(np.searchsorted(sets[i], run), size[i] - 1)] == run
+        common = np.add.reduceat(held.astype(np.int64), np.concatenate([[0], np.cumsum(size[at])[:-1]]))
+        for j in at[100 * common >= THRESHOLD * (size[at] + size[i] - common)]:
+            yield ids[i], ids[j]
 
 
 def _meet_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streams members sorted by bucket and slice, and returns the pairs worth comparing."""
-    def pairs_of(rows: pa.Table, a: int, b: int):
-        rows = rows.slice(a, b - a).combine_chunks()
-        columns = {c: rows.column(c).to_numpy() for c in ("set_id", "component", "home", "slice", "band", "outer")}
-        columns["minima"] = np.frombuffer(b"".join(rows.column("minima").to_pylist()), np.uint16).reshape(-1, MINIMA)
-        return _block_pairs(columns)
-
-    def out(found: list) -> pa.RecordBatch:
-        a, b = (np.concatenate([f[i] for f in found]) for i in range(2))
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+    """Streams members sorted by cell and slice, and returns the links between them."""
+    def links_of(rows: pa.Table) -> list[tuple[int, int]]:
+        column = lambda c: rows.column(c).to_numpy()
+        minima = np.frombuffer(b"".join(rows.column("minima").to_pylist()), np.uint16).reshape(-1, MINIMA)
+        sets = [np.sort(s.values.to_numpy().view(np.uint64)) for s in rows.column("shingles")]
+        return list(_block_links(minima, sets, column("set_id"), column("component"), column("home"), column("outer"),
+                                 column("slice")[0]))
 
     rest = None
     for batch in batches:
         rows = pa.Table.from_batches([batch])
         rows = rows if rest is None else pa.concat_tables([rest, rows])
-        if not len(rows):
-            continue
-        bucket, slice_no = rows.column("bucket").to_numpy(), rows.column("slice").to_numpy()
-        cuts = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (slice_no[1:] != slice_no[:-1])]))
-        found = [pairs_of(rows, a, b) for a, b in zip(cuts, cuts[1:])]
+        cell, slice_no = rows.column("cell").to_numpy(), rows.column("slice").to_numpy()
+        cuts = [0, *(np.flatnonzero((cell[1:] != cell[:-1]) | (slice_no[1:] != slice_no[:-1])) + 1).tolist()]
+        found = [x for a, b in zip(cuts, cuts[1:]) for x in links_of(rows.slice(a, b - a))]
         rest = rows.slice(cuts[-1])
         if found:
-            yield out(found)
-    if rest is not None and len(rest):
-        yield out([pairs_of(rest, 0, len(rest))])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["a", "b"])
+    found = links_of(rest) if rest is not None and len(rest) else []
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], names=["a", "b"])
 
 
-def _remaining_pairs(buckets: DataFrame, pivots: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs to compare in buckets that the links leave in several components."""
-    roots = component_roots(links)
-    member = (buckets.filter("n > 2").join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
-              .select("bucket", "band", "set_id", "n", F.coalesce("root", "set_id").alias("component")))
+def _remaining_links(buckets: DataFrame, pivots: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between sets of buckets that ``links`` leave in several components.
+    ``sets`` has each set's minima and shingles.
+
+    The buckets whose pivots lie in one component form a cell, in which each
+    set stands once, however many of them it shares.
+    """
+    roots = component_roots(links).select(F.col("a").alias("set_id"), F.col("b").alias("root")).checkpoint()
+    member = (buckets.filter("n > 2").join(roots, "set_id", "left")
+              .select("bucket", "set_id", F.coalesce("root", "set_id").alias("component")))
     several = (member.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                .filter("least != most").select("bucket"))
-    pivot = pivots.select("bucket", "pivot").join(roots.select(F.col("a").alias("pivot"), "b"), "pivot", "left")
-    member = (member.join(several, "bucket").join(pivot.select("bucket", F.coalesce("b", "pivot").alias("inner")), "bucket")
-              .withColumn("outer", F.col("component") != F.col("inner"))
-              .withColumn("slices", F.ceil(F.col("n") / BLOCK).cast("int"))
-              .withColumn("home", F.pmod(F.xxhash64("set_id", F.lit("home")), F.col("slices")).cast("int"))
-              .withColumn("slice", F.explode(F.when(F.col("outer"), F.sequence(F.lit(0), F.col("slices") - 1))
-                                             .otherwise(F.array("home")))))
-    return (member.join(sets.select("set_id", "minima"), "set_id")
-            .select("bucket", "slice", "band", "set_id", "component", "home", "outer", "minima")
-            .repartition("bucket", "slice").sortWithinPartitions("bucket", "slice")
-            .mapInArrow(_meet_in_blocks, "a long, b long").distinct())
+    cells = (pivots.join(several, "bucket").join(roots.withColumnRenamed("set_id", "pivot"), "pivot", "left")
+             .select("bucket", F.coalesce("root", "pivot").alias("cell")))
+    member = member.join(cells, "bucket").select("cell", "set_id", "component").distinct().checkpoint()
+    slices = F.ceil(F.col("n") / BLOCK).cast("int")
+    member = (member.join(member.groupBy("cell").agg(F.count("*").alias("n")), "cell")
+              .withColumn("outer", F.col("component") != F.col("cell"))
+              .withColumn("home", F.pmod(F.xxhash64("set_id", F.lit("home")), slices).cast("int"))
+              .withColumn("slice", F.explode(F.when(F.col("outer"), F.sequence(F.lit(0), slices - 1)).otherwise(F.array("home")))))
+    return (member.join(sets, "set_id")
+            .select("cell", "slice", "set_id", "component", "home", "outer", "minima", "shingles")
+            .repartition("cell", "slice").sortWithinPartitions("cell", "slice")
+            .mapInArrow(_meet_in_blocks, "a long, b long"))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -221,8 +218,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shingles = (map_texts(docs.join(involved, "doc_id"), make, "shingles array<long>")
                 .withColumnRenamed("doc_id", "set_id").checkpoint())
     links = _confirmed(pairs, shingles).checkpoint()
-    more = _remaining_pairs(buckets, pivots, links, sets).join(pairs, ["a", "b"], "left_anti")
-    roots = component_roots(links.union(_confirmed(more, shingles)))
+    more = _remaining_links(buckets, pivots, links, sets.select("set_id", "minima").join(shingles, "set_id"))
+    roots = component_roots(links.union(more))
     known = (sets.select("set_key", "set_id").join(roots.select(F.col("a").alias("set_id"), F.col("b").alias("root")), "set_id", "left")
              .select("set_key", F.coalesce("root", "set_id").alias("root")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
