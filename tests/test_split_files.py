@@ -23,13 +23,16 @@ def _lines(spark, n):
 
 def test_lines_of_a_file_in_several_micro_batches_all_count(spark, scratch):
     source = f"{scratch}/landing"
-    _lines(spark, 6).repartition(3).write.parquet(source)
+    parts = _lines(spark, 6).repartition(3)
+    parts.write.parquet(source)
     store = WarehouseStore(spark, f"{scratch}/store")
-    ingest.run_ingest(spark, source, store, max_files_per_trigger=1)
+    for low in (0, 2, 4):
+        parts.filter(f"row_id BETWEEN {low} AND {low + 1}").write.mode("append").parquet(f"{scratch}/arriving")
+        ingest.run_ingest(spark, f"{scratch}/arriving", store)
     assert store.table("fact_sales").count() == 6
     assert store.table("dim_customer").count() == store.table("dim_time").count() == 1
     assert [tuple(r)[2:] for r in ingest.ingested_files(store).collect()] == [(6, 6, 0)]
-    ingest.run_ingest(spark, source, store, max_files_per_trigger=1)
+    ingest.run_ingest(spark, f"{scratch}/arriving", store, files_per_load=1)
     assert store.table("fact_sales").count() == 6
 
     log = daily_sales.run_stream_daily_sales(spark, source, f"{scratch}/daily", max_files_per_trigger=1)

@@ -3,7 +3,7 @@
     python -m tillwise report sales_by_category --tables DIR [--region West --start 2024-01-01 --end 2024-12-31]
     python -m tillwise clean (--tables DIR | --csv PATH) --out DIR
     python -m tillwise load (--tables DIR | --csv PATH) --warehouse DIR [--incremental-audit]
-    python -m tillwise ingest --landing PATH --warehouse DIR [--base DIR] [--max-files N] [--csv]
+    python -m tillwise ingest --landing PATH --warehouse DIR [--base DIR] [--files-per-load N] [--csv]
     python -m tillwise mine --tables DIR --out DIR
 
 ``--tables`` is a folder of ``<name>.parquet`` tables (landed ``order_lines``, the
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--warehouse", required=True)
     ing.add_argument("--base")
     ing.add_argument("--csv", action="store_true", help="the landed files are CSV exports")
-    ing.add_argument("--max-files", type=int)
+    ing.add_argument("--files-per-load", type=int, help="divide a backlog into loads of so many landed files")
 
     mn = sub.add_parser("mine", help="segmentation and forecasts")
     mn.add_argument("--tables", required=True)
@@ -96,7 +96,7 @@ def main(argv: list[str] | None = None) -> None:
         from tillwise.sources.warehouse_store import WarehouseStore
         from tillwise.streaming.ingest import ingested_files, run_ingest
         store = WarehouseStore(spark, args.warehouse, args.base)
-        run_ingest(spark, args.landing, store, args.max_files, args.csv)
+        run_ingest(spark, args.landing, store, args.files_per_load, args.csv)
         ingested_files(store).show(50, truncate=False)
     elif args.command == "mine":
         from tillwise.plans.mining_jobs import run_mining_tables

@@ -1,8 +1,9 @@
 """Merging a cleaned batch into the star schema.
 
 * Dimensions are insert-if-absent: existing rows never change and a new key
-  takes the attributes of its batch line with the lowest ``row_id`` (one
-  whole row, so attributes never mix lines). ``min_by`` is a partial
+  takes the attributes of its batch line with the lowest ``row_id``, or of the
+  first to land if a stream loads them (one whole row, so attributes never mix
+  lines). ``min_by`` is a partial
   aggregate, so a customer holding a large share of the lines is reduced on
   the map side before the shuffle.
 * ``dim_time`` has one row per (order date, ship date) pair; new pairs get
@@ -26,8 +27,12 @@ PRODUCT_ATTRS = ("product_name", "category", "sub_category")
 FACT_COLUMNS = ("sales_id", "order_id", "product_id", "customer_id", "time_id", "ship_mode", "sales")
 
 
-def _first_seen(batch: DataFrame, key: str, attrs: tuple[str, ...]) -> DataFrame:
-    first = F.min_by(F.struct(*[F.col(a) for a in attrs]), F.col("row_id"))
+#: Orders in which a line can come first.
+BY_ROW, BY_LANDING = ("row_id",), ("landed_at", "file_name", "row_id")
+
+
+def _first_seen(batch: DataFrame, key: str, attrs: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
+    first = F.min_by(F.struct(*[F.col(a) for a in attrs]), F.struct(*order))
     return (batch.filter(F.col(key).isNotNull()).groupBy(key).agg(first.alias("_a"))
             .select(key, *[F.col(f"_a.{a}").alias(a) for a in attrs]))
 
@@ -38,10 +43,10 @@ def next_key(existing: DataFrame, key: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def new_customers(dim_customer: DataFrame, batch: DataFrame) -> DataFrame:
+def new_customers(dim_customer: DataFrame, batch: DataFrame, order: tuple[str, ...] = BY_ROW) -> DataFrame:
     """Customers of the batch that the dimension lacks, with first-seen attributes."""
     batch = batch.withColumn("postal_code", F.col("postal_code").cast("string"))
-    return _first_seen(batch, "customer_id", CUSTOMER_ATTRS).join(
+    return _first_seen(batch, "customer_id", CUSTOMER_ATTRS, order).join(
         dim_customer.select("customer_id"), "customer_id", "left_anti")
 
 
@@ -49,8 +54,8 @@ def merge_dim_customer(dim_customer: DataFrame, batch: DataFrame) -> DataFrame:
     return dim_customer.unionByName(new_customers(dim_customer, batch))
 
 
-def new_products(dim_product: DataFrame, batch: DataFrame) -> DataFrame:
-    return _first_seen(batch, "product_id", PRODUCT_ATTRS).join(
+def new_products(dim_product: DataFrame, batch: DataFrame, order: tuple[str, ...] = BY_ROW) -> DataFrame:
+    return _first_seen(batch, "product_id", PRODUCT_ATTRS, order).join(
         dim_product.select("product_id"), "product_id", "left_anti")
 
 

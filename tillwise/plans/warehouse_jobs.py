@@ -20,6 +20,7 @@ from tillwise.operators import addresses, clean, reports, warehouse
 from tillwise.plans.cleaning_jobs import clean_schema
 from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.csv_io import read_landed_csv, write_csv
+from tillwise.sources.landings import landings_of
 from tillwise.sources.tables import STAR_SCHEMAS, Star, read_order_lines, read_state_centers
 from tillwise.sources.warehouse_store import STREAM_PREFIX, WarehouseStore, read_star
 
@@ -65,7 +66,7 @@ def append_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     facts = warehouse.append_fact_sales(star.fact_sales, batch, warehouse.merge_dim_time(star.dim_time, batch))
     load_id = uuid.uuid4().hex
     store.write_increment("fact_sales", facts, load_id)
-    store.commit(load_id, batch.select("file_name").distinct())
+    store.commit(load_id, landings_of(batch))
     return store.increments("fact_sales", STAR_SCHEMAS["fact_sales"])
 
 
@@ -128,14 +129,13 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
     With ``full_audit`` the whole would-be warehouse is audited; otherwise only
     the keys the load adds (``new_rows_audit``), which scales with the load
     rather than with the warehouse. A stream passes the number of its
-    ``micro_batch``: lines of one file may then come in several loads, and a
-    load is skipped only if the same micro-batch is committed. Returns one row
-    per table: rows before, rows added and rows after.
+    ``micro_batch``: the parts of one landing may then come in several loads,
+    and new customers and products take the attributes of the line that landed
+    first. Returns one row per table: rows before, rows added and rows after.
     """
     store.create_if_absent()
-    pending = raw.join(store.loaded_files(by_stream=micro_batch is None), "file_name", "left_anti")
-    if micro_batch is not None and store.has_micro_batch(micro_batch):
-        pending = raw.limit(0)
+    pending = store.lines_to_load(raw, micro_batch)
+    order = warehouse.BY_ROW if micro_batch is None else warehouse.BY_LANDING
     before = store.star()
     counts_before = _row_counts({name: before.table(name) for name in ("dim_customer", "dim_product",
                                                                         "dim_time", "fact_sales")})
@@ -146,8 +146,8 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
         classified = spark.read.parquet(f"{staged_dir}/classified")
         batch = clean.kept_lines(classified)
         staged = {
-            "dim_customer": warehouse.new_customers(before.dim_customer, batch),
-            "dim_product": warehouse.new_products(before.dim_product, batch),
+            "dim_customer": warehouse.new_customers(before.dim_customer, batch, order),
+            "dim_product": warehouse.new_products(before.dim_product, batch, order),
             "dim_time": warehouse.new_date_pairs(before.dim_time, batch),
         }
         # Stage dimensions first: the facts' date-pair keys read the staged pairs.
@@ -180,7 +180,7 @@ def load_batch(spark: SparkSession, store: WarehouseStore, raw: DataFrame, full_
         store.write_increment("cleaned_lines", batch, load_id)
         store.write_increment("quarantine", clean.rejected_lines(classified), load_id)
         store.write_increment("file_stats", file_stats(classified), load_id)
-        store.commit(load_id, classified.select("file_name").distinct())
+        store.commit(load_id, landings_of(classified))
         remove_run_folder(spark, staged_dir)
     rows = [(name, counts_before[name], added[name], counts_before[name] + added[name]) for name in counts_before]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")

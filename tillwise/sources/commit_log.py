@@ -1,7 +1,7 @@
 """Append-only commit log for outputs written in steps.
 
 A step writes its files to a fresh attempt folder, then appends one log
-record naming the attempt and the landed files it covered. Readers only see
+record naming the attempt and the landings it covered. Readers only see
 attempts that have a record. A step that stops before its record leaves
 files nobody reads, so re-running it neither loses nor repeats input.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([
     T.StructField("attempt", T.StringType()), T.StructField("step", T.LongType()),
-    T.StructField("file_name", T.StringType()), T.StructField("committed_at", T.TimestampType())])
+    T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+    T.StructField("committed_at", T.TimestampType())])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -41,8 +42,9 @@ class CommitLog:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def committed_files(self) -> DataFrame:
-        return self.records().filter(F.col("file_name").isNotNull()).select("file_name").distinct()
+    def landings(self) -> DataFrame:
+        """``(file_name, landed_at)`` of everything that committed steps covered."""
+        return self.records().filter(F.col("file_name").isNotNull()).select("file_name", "landed_at").distinct()
 
     def has_step(self, step: int) -> bool:
         """Whether a step is committed: a micro-batch replayed after a stop has the same number."""
@@ -57,12 +59,12 @@ class CommitLog:
     def write(self, name: str, rows: DataFrame, attempt: str) -> None:
         rows.write.mode("errorifexists").parquet(self.output_path(name, attempt))
 
-    def commit(self, attempt: str, step: int, file_names: DataFrame) -> None:
+    def commit(self, attempt: str, step: int, landings: DataFrame) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rec = file_names.select(F.lit(attempt).alias("attempt"), F.lit(step).cast("long").alias("step"),
-                                "file_name", F.lit(now).cast("timestamp").alias("committed_at"))
+        rec = landings.select(F.lit(attempt).alias("attempt"), F.lit(step).cast("long").alias("step"),
+                              "file_name", "landed_at", F.lit(now).cast("timestamp").alias("committed_at"))
         # A step that covered no file still records itself.
-        marker = self.spark.createDataFrame([(attempt, step, None, now)], LOG_SCHEMA)
+        marker = self.spark.createDataFrame([(attempt, step, None, None, now)], LOG_SCHEMA)
         rec.unionByName(marker).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:

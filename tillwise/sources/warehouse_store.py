@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     <table>/load_id=<id>/part-*.parquet   rows added by one load
-    _loads/part-*.parquet                 commit log: (load_id, file_name, committed_at)
+    _loads/part-*.parquet                 commit log: (load_id, file_name, landed_at, committed_at)
 
 A load becomes visible only when its commit record is appended; readers keep
 increments whose ``load_id`` appears in the log. A load that stops before its
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.sources.commit_log import path_exists
+from tillwise.sources.landings import lines_of_first_landings
 from tillwise.sources.tables import STAR_SCHEMAS, Star, conform, read_parquet_table
 from tillwise.sources.tables import read_star as read_tables
 
 LOG_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()), T.StructField("file_name", T.StringType()),
-    T.StructField("committed_at", T.TimestampType())])
+    T.StructField("landed_at", T.TimestampType()), T.StructField("committed_at", T.TimestampType())])
 
 
 #: Loads by a stream are named after their micro-batch.
@@ -50,17 +51,21 @@ class WarehouseStore:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 
-    def loaded_files(self, by_stream: bool = True) -> DataFrame:
-        """Files with committed lines; without ``by_stream``, only those that
-        batch loads have read, which always read a file whole."""
-        log = self.commit_log()
-        if not by_stream:
-            log = log.filter(~F.col("load_id").startswith(STREAM_PREFIX))
-        return log.select("file_name").distinct()
+    def lines_to_load(self, lines: DataFrame, micro_batch: int | None = None) -> DataFrame:
+        """``lines`` without those that committed loads have covered.
 
-    def has_micro_batch(self, batch_id: int) -> bool:
-        return not self.commit_log().filter(
-            F.col("load_id").startswith(f"{STREAM_PREFIX}{batch_id}-")).isEmpty()
+        A batch load reads files whole, so files with committed lines are left
+        out. A stream may bring the parts of a landing one by one: it leaves out
+        files that batch loads have read, later landings of the same file, and
+        what the same micro-batch has committed before a stop.
+        """
+        log = self.commit_log()
+        if micro_batch is None:
+            return lines.join(log.select("file_name").distinct(), "file_name", "left_anti")
+        whole = ~F.col("load_id").startswith(STREAM_PREFIX)
+        replayed = F.col("load_id").startswith(f"{STREAM_PREFIX}{micro_batch}-")
+        covered = log.filter(whole | replayed).select("file_name").distinct()
+        return lines_of_first_landings(lines, log.select("file_name", "landed_at")).join(covered, "file_name", "left_anti")
 
     def table(self, name: str) -> DataFrame:
         schema = STAR_SCHEMAS[name]
@@ -120,19 +125,19 @@ class WarehouseStore:
             load_id = f"create-{uuid.uuid4().hex}"
             for name in missing:
                 self.write_increment(name, self.spark.createDataFrame([], STAR_SCHEMAS[name]), load_id)
-            self.commit(load_id, self.spark.createDataFrame([], "file_name string"))
+            self.commit(load_id, self.spark.createDataFrame([], "file_name string, landed_at timestamp"))
         return missing
 
     def write_increment(self, name: str, rows: DataFrame, load_id: str) -> None:
         """Write rows of one load; invisible until ``commit``."""
         rows.write.mode("append").parquet(f"{self._path(name)}/load_id={load_id}")
 
-    def commit(self, load_id: str, file_names: DataFrame) -> None:
-        """Append the commit record that makes a load visible: one row per loaded
-        file, written as one small file by one job."""
+    def commit(self, load_id: str, landings: DataFrame) -> None:
+        """Append the commit record that makes a load visible: one row per landing
+        (file_name, landed_at), written as one small file by one job."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        records = file_names.select(F.lit(load_id).alias("load_id"), "file_name",
-                                    F.lit(now).cast("timestamp").alias("committed_at"))
+        records = landings.select(F.lit(load_id).alias("load_id"), "file_name", "landed_at",
+                                  F.lit(now).cast("timestamp").alias("committed_at"))
         records.coalesce(1).write.mode("append").parquet(self._path("_loads"))
 
 

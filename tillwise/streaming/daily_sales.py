@@ -23,6 +23,7 @@ from tillwise.functions.money import exact_sum
 from tillwise.operators import clean
 from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.commit_log import CommitLog
+from tillwise.sources.landings import landings_of, lines_of_first_landings
 from tillwise.streaming.landing import landed_lines_stream, run_to_completion
 
 DEFAULT_DELAY_DAYS = 30
@@ -47,13 +48,12 @@ def late_line_handler(spark: SparkSession, log: CommitLog, delay_days: int = DEF
         batch_folder = new_run_folder(spark, "stream_batch")
         staged = f"{batch_folder}/classified"
         clean.classify_lines(batch).write.parquet(staged)
-        classified = spark.read.parquet(staged)
+        classified = lines_of_first_landings(spark.read.parquet(staged), log.landings())
         if classified.isEmpty():
             remove_run_folder(spark, batch_folder)
             return
-        pending = classified
         kept = clean.kept_lines(classified).select("row_id", "file_name", "landed_at", "order_date", "sales")
-        steps = pending.select("landed_at").distinct().join(
+        steps = classified.select("landed_at").distinct().join(
             kept.groupBy("landed_at").agg(F.max("order_date").alias("step_max")), "landed_at", "left")
         # One row per landing step, earlier micro-batches included: a file may reach
         # several of them, and its step's watermark follows from earlier steps alone.
@@ -69,7 +69,7 @@ def late_line_handler(spark: SparkSession, log: CommitLog, delay_days: int = DEF
         log.write("daily", daily, attempt)
         log.write("late", tagged.filter(is_late).select("row_id", "file_name", "order_date", "watermark"), attempt)
         log.write("step_max", steps.select("landed_at", "step_max"), attempt)
-        log.commit(attempt, batch_id, pending.select("file_name").distinct())
+        log.commit(attempt, batch_id, landings_of(classified))
         remove_run_folder(spark, batch_folder)
 
     return handle

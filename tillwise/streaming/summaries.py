@@ -4,8 +4,9 @@ A summary is a versioned table in a ``CommitLog``: the first version is built
 from the warehouse, and every micro-batch writes the next version as the
 previous one merged with the batch's per-key partial sums (existing keys
 updated, new keys inserted), then commits it together with the names of the
-files it covered. A micro-batch that is replayed after a stop is
-known by its number and skipped, so every line counts once. Sums are kept as exact decimals.
+landings it covered. A micro-batch that is replayed after a stop is
+known by its number and skipped, and a file that lands again is left out, so
+every line counts once. Sums are kept as exact decimals.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tillwise.functions.money import exact_sum
 from tillwise.operators import clean
 from tillwise.session import new_run_folder, remove_run_folder
 from tillwise.sources.commit_log import CommitLog
+from tillwise.sources.landings import landings_of, lines_of_first_landings
 from tillwise.sources.tables import read_star
 from tillwise.streaming.landing import landed_lines_stream, run_to_completion
 
@@ -40,7 +42,7 @@ def run_summary_stream(spark: SparkSession, source: str, state_root: str, initia
     if log.latest(SUMMARY, schema) is None:
         attempt = log.new_attempt()
         log.write(SUMMARY, initial, attempt)
-        log.commit(attempt, -1, spark.createDataFrame([], "file_name string"))
+        log.commit(attempt, -1, spark.createDataFrame([], "file_name string, landed_at timestamp"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.has_step(batch_id):
@@ -49,17 +51,17 @@ def run_summary_stream(spark: SparkSession, source: str, state_root: str, initia
         batch_folder = new_run_folder(spark, "stream_batch")
         staged = f"{batch_folder}/classified"
         clean.classify_lines(batch).write.parquet(staged)
-        classified = spark.read.parquet(staged)
+        classified = lines_of_first_landings(spark.read.parquet(staged), log.landings())
         if classified.isEmpty():
             remove_run_folder(spark, batch_folder)
             return
         # A file whose lines reach several micro-batches counts as a file once.
-        seen = log.committed_files().withColumn("seen_before", F.lit(True))
+        seen = log.landings().select("file_name").distinct().withColumn("seen_before", F.lit(True))
         partial = partial_of(classified.join(seen, "file_name", "left"))
         merged = upsert(log.latest(SUMMARY, schema), partial.select(*schema.fieldNames()), keys, sums)
         attempt = log.new_attempt()
         log.write(SUMMARY, merged.select(*schema.fieldNames()), attempt)
-        log.commit(attempt, batch_id, classified.select("file_name").distinct())
+        log.commit(attempt, batch_id, landings_of(classified))
         remove_run_folder(spark, batch_folder)
 
     run_to_completion(landed_lines_stream(spark, source, max_files_per_trigger), handle, f"{state_root}/_source")
