@@ -1,6 +1,7 @@
 """Tokens, token files and digests against the tokenizers library."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tillwise.llm import token_codec, token_counts, token_files
+from tillwise.llm.word_pieces import TextEncoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Invented texts: odd white space, special tokens, other scripts, very long words, repeats.
@@ -63,3 +65,18 @@ def test_empty_tables(docs, scratch):
 def test_folders_that_cannot_be_mapped_are_refused():
     with pytest.raises(ValueError):
         token_files.local_folder("hdfs://store/files")
+
+
+def test_token_files_keep_large_ids_beside_null_ones(spark, scratch):
+    big = 2**60 + 1
+    rows = spark.createDataFrame([(None, "a"), (big, "b c"), (big, "b c"), (3, None)], "doc_id long, text string").coalesce(1)
+    found = token_files.read_token_files(token_files.write_token_files(rows, PATH, f"{scratch}/files", end_id=2), f"{scratch}/files")
+    assert sorted(((r.start, r.doc_id) for r in found.collect())) == [(0, None), (2, 3), (3, big), (6, big)]
+
+
+def test_long_words_match_the_library():
+    rng = random.Random(2)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(40))
+    library = Tokenizer.from_file(PATH)
+    ids = np.frombuffer(TextEncoder(PATH).encode([text])[0], "<u4").tolist()
+    assert ids == library.encode(text, add_special_tokens=False).ids

@@ -18,6 +18,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ from tillwise.llm.word_pieces import BATCH_BYTES, encoder_of
 from tillwise.session import checkpoint_root
 
 
+#: Pieces that a worker remembers; writing files leaves it room for many.
+REMEMBERED = 1_000_000
+#: Stands for a null id in the files.
+NO_ID = np.iinfo(np.int64).min
+
+
 def local_folder(path: str) -> str:
     """The path of a shared folder as the file system shows it. Memory mapping
     needs files, so folders that only Spark's readers can open are refused."""
@@ -36,8 +43,6 @@ def local_folder(path: str) -> str:
     return url.path
 
 
-
-
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, id_type: str = "<u2") -> DataFrame:
     """Encode every text, append ``end_id`` and write the ids in ascending
     order of ``doc_id`` to ``folder``, which must be new or empty and mounted
@@ -45,7 +50,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
     Returns the table of parts, one row per pair of files: ``part``, ``docs``,
     ``ids`` and ``base``, the number of ids in all parts before. A null text is
-    written as its end id alone. Ids that ``id_type`` cannot hold are an error.
+    written as its end id alone. Documents with a null id come first; ids may
+    repeat. Token ids that ``id_type`` cannot hold are an error.
     A task that runs again replaces its files with equal ones.
     """
     folder = local_folder(folder)
@@ -54,7 +60,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = encoder_of(tokenizer_path), TaskContext.get().partitionId()
+        encoder, part = encoder_of(tokenizer_path, REMEMBERED), TaskContext.get().partitionId()
         most = np.iinfo(id_type).max
         names = [os.path.join(folder, f"{kind}-{part:05d}.bin") for kind in ("ids", "offsets", "docs")]
         drafts = [f"{name}.{uuid.uuid4().hex}" for name in names]
@@ -73,7 +79,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                     ids_file.write(ids.astype(id_type).tobytes())
                     ends = written + np.cumsum([len(x) // 4 for x in found], dtype="<i8")
                     offsets_file.write(ends.tobytes())
-                    docs_file.write(batch.column(0).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
+                    docs_file.write(pc.fill_null(batch.column(0), NO_ID).to_numpy().astype("<i8").tobytes())
                     written, count = int(ends[-1]), count + len(found)
         for draft, name in zip(drafts, names):
             os.replace(draft, name)
@@ -104,10 +110,12 @@ def read_token_files(parts: DataFrame, folder: str, id_type: str = "<u2") -> Dat
                 for first in range(0, row["docs"], 8192):
                     at = np.asarray(offsets[first:first + 8193])
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": np.asarray(doc_ids[first:first + 8192]), "start": row["base"] + at[:-1],
+                        "doc_id": pa.array(own := np.asarray(doc_ids[first:first + 8192]), mask=own == NO_ID), "start": row["base"] + at[:-1],
                         "n_tokens": np.diff(at),
                         "ids_crc32": np.array([zlib.crc32(ids[a:b].astype("<u4").tobytes())
                                                for a, b in zip(at[:-1], at[1:])], np.int64)})
 
-    spread = parts.select("part", "docs", "base").repartition("part")
+    # A stated number of partitions stays as it is, however small the table of parts.
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = parts.select("part", "docs", "base").repartition(tasks, "part")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

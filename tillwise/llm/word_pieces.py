@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 #: ASCII white space. The tokenizer's own pattern handles any other kind.
 ASCII_PIECE = re.compile(r"[^ \t\n\r\f\v]+")
@@ -25,7 +26,7 @@ ASCII_PIECE = re.compile(r"[^ \t\n\r\f\v]+")
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Pieces without these characters are in normal form but for letter case.
 UNUSUAL = "[^!-~\u00c0-\u012f\u0131-\u024f]"
-#: Pieces that a worker remembers; when there are more, it starts afresh.
+#: Pieces that a worker remembers unless told otherwise; when there are more, it starts afresh.
 REMEMBERED = 300_000
 #: Bytes of text to encode at once: many, because new pieces are merged together.
 BATCH_BYTES = 3 << 20
@@ -154,7 +155,8 @@ class FragmentMerger:
 class TextEncoder:
     """Ids of whole texts, equal to the tokenizers library's without added special tokens."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         spec = checked_spec(path)
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
@@ -165,20 +167,17 @@ class TextEncoder:
         self.merger = FragmentMerger(spec["model"])
         self.symbols = byte_symbols()
         self.known: dict[str, bytes] = {}
-        # The same merges without word ends, for long fragments inside a word.
-        inner = {k: v for k, v in spec["model"].items() if k != "type"} | {"end_of_word_suffix": None}
-        self.inner_spec = json.dumps({"type": "BPE"} | inner)
+        self.model_spec = spec["model"]
 
-    def _encode_long(self, fragment: bytes, ends_word: bool) -> bytes:
-        from tokenizers.models import BPE
+    @cached_property
+    def _inner_model(self) -> BPE:
+        """The same merges without word ends, for long fragments inside a word."""
+        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in self.model_spec["merges"]]
+        return BPE(self.model_spec["vocab"], merges)
 
+    def _encode_long(self, fragment: bytes, ends_word: bool) -> bytes:
         text = fragment.decode("latin-1").translate(self.symbols)
-        if ends_word:
-            model = self.library.model
-        else:
-            spec = json.loads(self.inner_spec)
-            model = BPE(spec["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" "))
-                                        for m in spec["merges"]])
+        model = self.library.model if ends_word else self._inner_model
         return np.array([t.id for t in model.tokenize(text)], "<u4").tobytes()
 
     def pieces(self, text: str) -> list[str]:
@@ -188,7 +187,7 @@ class TextEncoder:
     def learn(self, pieces: set[str]) -> None:
         """Remember the ids of the pieces not met before."""
         new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
+        if len(self.known) + len(new) > self.remembered:
             self.known.clear()
             new = list(pieces)
         for piece in filter(self.unusual.search, new):
@@ -218,6 +217,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_of(path: str) -> TextEncoder:
+def encoder_of(path: str, remembered: int = REMEMBERED) -> TextEncoder:
     """The worker's encoder for a tokenizer file."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
