@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import canonical
 from tillwise.operators import clean
 from tillwise.plans import cleaning_jobs
-from tillwise.sources.csv_io import read_landed_csv
+from tillwise.sources.csv_io import read_csv, read_landed_csv
 from tillwise.sources.tables import read_order_lines
 from tillwise.plans.warehouse_jobs import IntegrityError, load_batch
 from tillwise.sources.tables import (
@@ -234,7 +234,18 @@ def test_command_line_report_and_clean(spark, scratch, data_root, capsys):
     main(["report", "top_products", "--tables", f"{data_root}/sf0.001", "--region", "West",
           "--out", f"{scratch}/top"])
     assert spark.read.parquet(f"{scratch}/top").columns == ["rank", "product_name", "sales"]
-    main(["clean", "--tables", f"{data_root}/sf0.001", "--out", f"{scratch}/clean"])
+    tables = ["--tables", f"{data_root}/sf0.001"]
+    main(["report", "top_cities", *tables, "--top", "3", "--in-state", "Texas", "--out", f"{scratch}/cities"])
+    main(["report", "warehouse_sql", *tables, "--out", f"{scratch}/sql", "--sql",
+          "SELECT city, sum(sales) AS s FROM fact_sales JOIN dim_customer USING (customer_id) JOIN dim_time USING (time_id) "
+          "JOIN dim_product USING (product_id) WHERE state = 'Texas' AND city IS NOT NULL GROUP BY city ORDER BY s DESC LIMIT 3"])
+    cities, by_sql = (spark.read.parquet(f"{scratch}/{x}").collect() for x in ("cities", "sql"))
+    assert sorted(r.city for r in cities) == sorted(r.city for r in by_sql) != []
+    with pytest.raises(SystemExit):
+        main(["report", "sales_by_region", *tables, "--top", "3"])
+    main(["clean", "--tables", f"{data_root}/sf0.001", "--out", f"{scratch}/clean", "--csv-out", f"{scratch}/cleaned_csv"])
+    assert read_csv(spark, f"{scratch}/cleaned_csv", cleaning_jobs.clean_schema()).count() == \
+        spark.read.parquet(f"{scratch}/clean/cleaned_lines").count()
     assert "cleaned" in capsys.readouterr().out
     assert spark.read.parquet(f"{scratch}/clean/cleaned_lines").count() + \
         spark.read.parquet(f"{scratch}/clean/quarantine").count() == read_order_lines(spark, f"{data_root}/sf0.001").count()

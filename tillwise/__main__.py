@@ -1,7 +1,9 @@
 """Command line: run a report, the cleaning job, a load, a streaming ingest or the mining job.
 
     python -m tillwise report sales_by_category --tables DIR [--region West --start 2024-01-01 --end 2024-12-31]
-    python -m tillwise clean (--tables DIR | --csv PATH) --out DIR
+    python -m tillwise report top_cities --tables DIR --top 5 --in-state Texas
+    python -m tillwise report warehouse_sql --tables DIR --sql 'SELECT count(*) FROM fact_sales'
+    python -m tillwise clean (--tables DIR | --csv PATH) --out DIR [--csv-out DIR]
     python -m tillwise load (--tables DIR | --csv PATH) --warehouse DIR [--incremental-audit]
     python -m tillwise ingest --landing PATH --warehouse DIR [--base DIR] [--files-per-load N] [--csv]
     python -m tillwise mine --tables DIR --out DIR
@@ -46,12 +48,16 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--city", default="All")
     rep.add_argument("--start")
     rep.add_argument("--end")
+    rep.add_argument("--top", type=int, help="rows of a ranking")
+    rep.add_argument("--in-state", help="the state whose cities are listed")
+    rep.add_argument("--sql", help="the statement that warehouse_sql answers")
     rep.add_argument("--out")
 
     cl = sub.add_parser("clean", help="write cleaned and quarantined lines")
     cl.add_argument("--tables")
     cl.add_argument("--csv", help="headed CSV exports instead of a table of landed lines")
     cl.add_argument("--out", required=True)
+    cl.add_argument("--csv-out", help="also write the cleaned lines as headed CSV to this new folder")
 
     ld = sub.add_parser("load", help="load landed lines into a warehouse")
     ld.add_argument("--tables", help="landed lines beside the base warehouse tables")
@@ -78,15 +84,19 @@ def main(argv: list[str] | None = None) -> None:
         from tillwise.plans import report_jobs
         job = getattr(report_jobs, args.name)
         flt = SalesFilter(args.region, args.state, args.city, _date(args.start), _date(args.end))
-        takes_filter = "flt" in inspect.signature(job).parameters
-        df = job(spark, args.tables, flt) if takes_filter else job(spark, args.tables)
+        takes = inspect.signature(job).parameters
+        given = {"n": args.top, "in_state": args.in_state, "statement": args.sql}
+        given = {name: value for name, value in given.items() if value is not None}
+        if unknown := given.keys() - takes.keys():
+            parser.error(f"{args.name} does not take {', '.join(sorted(unknown))}")
+        df = job(spark, args.tables, **given, **({"flt": flt} if "flt" in takes else {}))
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(50, truncate=False)
     elif args.command == "clean":
         from tillwise.plans.cleaning_jobs import run_cleaning
-        run_cleaning(spark, _landed_lines(spark, args), args.out).show()
+        run_cleaning(spark, _landed_lines(spark, args), args.out, args.csv_out).show()
     elif args.command == "load":
         from tillwise.plans.warehouse_jobs import load_batch
         from tillwise.sources.warehouse_store import WarehouseStore

@@ -86,9 +86,10 @@ def export_cleaned_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_cleaned_csv_to(spark, clean.clean_orders(read_order_lines(spark, base_dir)), target, mode="overwrite")
 
 
-def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str, csv_dir: str | None = None) -> DataFrame:
     """The cleaning job: write cleaned lines and quarantined lines as Parquet tables
-    under ``out_dir`` and return the before/after shape report.
+    under ``out_dir`` and return the before/after shape report. The cleaned lines
+    are also written as headed CSV to ``csv_dir`` if one is given.
 
     The raw lines are parsed once, into a staged copy that both tables are
     written from; the report counts the written rows.
@@ -100,6 +101,8 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
     for name, rows in (("cleaned_lines", clean.kept_lines(classified)), ("quarantine", clean.rejected_lines(classified))):
         rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         written.append(spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}").count())
+    if csv_dir:
+        write_csv(clean.kept_lines(classified), csv_dir)
     remove_run_folder(spark, staged)
     return spark.createDataFrame([("raw", sum(written), len(BUSINESS_FIELDS)),
                                   ("cleaned", written[0], clean.CLEANED_SHAPE_COLUMNS)],

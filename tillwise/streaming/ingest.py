@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tillwise.plans.warehouse_jobs import FILE_STATS_SCHEMA, load_batch
 from tillwise.session import new_run_folder, remove_run_folder
-from tillwise.sources.csv_io import bind_by_header
+from tillwise.sources.csv_io import exact_path, read_landed_csv
 from tillwise.sources.landings import landings_of
 from tillwise.sources.warehouse_store import WarehouseStore
-from tillwise.streaming.landing import landed_csv_stream, landed_lines_stream, run_to_completion
+from tillwise.streaming.landing import landed_file_stream, landed_lines_stream, run_to_completion
 
 
 def _in_landing_order(spark: SparkSession, lines: DataFrame, files_per_load: int) -> Iterator[DataFrame]:
@@ -51,13 +51,13 @@ def run_ingest(spark: SparkSession, source: str, store: WarehouseStore,
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = bind_by_header(batch) if csv else batch
+        lines = read_landed_csv(spark, [exact_path(r["path"]) for r in batch.collect()]) if csv else batch
         loads = _in_landing_order(spark, lines, files_per_load) if files_per_load else [lines]
         for i, load in enumerate(loads):
             # The first load audits the warehouse it builds on; later ones only add to audited tables.
             load_batch(spark, store, load, full_audit=batch_id == i == 0, micro_batch=batch_id)
 
-    stream = landed_csv_stream if csv else landed_lines_stream
+    stream = landed_file_stream if csv else landed_lines_stream
     run_to_completion(stream(spark, source), handle, f"{store.root}/_source")
     return store
 

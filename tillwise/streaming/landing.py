@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.csv_io import csv_fields
 from tillwise.sources.tables import RAW_LINE_SCHEMA
 
 
@@ -24,13 +23,10 @@ def landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def landed_csv_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the records of CSV exports under ``path``; each micro-batch holds
-    whole files, for ``bind_by_header`` to turn into raw lines."""
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return csv_fields(reader, path)
+def landed_file_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream of the paths of files under ``path``, for readers that need whole files."""
+    fields = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.format("binaryFile").schema(fields).load(path).select("path")
 
 
 def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
