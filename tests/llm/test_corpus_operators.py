@@ -66,8 +66,9 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
             links[b] += 1
             root = [root[a] if r == root[b] else r for r in root]
     least = [min(i for i in range(len(root)) if root[i] == r) for r in root]
-    for leaf in (512, 4):  # crowded leaves are split, then tiled
+    for leaf, kin in ((512, 0.5), (4, 0.5), (4, 2)):  # crowded paths are compared by kin or, where there is none, split and tiled
         monkeypatch.setattr(similar_texts, "LEAF", leaf)
+        monkeypatch.setattr(similar_texts, "KIN", kin)
         rows = {r.doc_id: r for r in similar_texts.similar_texts(docs, recall=1 - 1e-9).collect()}
         assert [rows[i].class_id for i in range(len(texts))] == least
         assert [rows[i].links for i in range(len(texts))] == links
@@ -76,6 +77,7 @@ def test_near_copies_match_all_pairs(spark, monkeypatch):
 
 def test_pairs_on_crowded_paths_are_found_as_surely_as_others(spark, monkeypatch):
     monkeypatch.setattr(similar_texts, "LEAF", 1)  # every shared path counts as crowded and is split to the end
+    monkeypatch.setattr(similar_texts, "KIN", 2)
     rng = random.Random(9)
     rows = []
     for i in range(400):  # invented pairs at a similarity of just over 0.8

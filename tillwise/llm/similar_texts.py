@@ -7,6 +7,10 @@ their similarity. Paths that few sets share end in a leaf, where all pairs are
 compared exactly; crowded ones are split on. Runs repeat until a pair at the
 threshold is missed less often than the target recall allows. Every split can
 part a pair, so sets on crowded paths go through more runs than the others.
+Large groups of altered copies never split. They are found by holding the sets
+of a crowded path against one of them, and are compared once instead of in
+every run. Links are counted one by one, so in such a group that work grows
+with the square of its size.
 
 Equal texts are one set. A leaf returns one row per set, never its pairs: how
 many documents the set is linked to, and the smallest set it is connected to.
@@ -31,8 +35,12 @@ from tillwise.session import checkpoint_root
 WORDS_IN_TOKEN = 5
 #: Sets in a leaf, at most.
 LEAF = 512
-#: Splits along a path; what is still crowded then is compared tile by tile.
+#: Tokens that every path begins with. One alone can be part of a passage that many unlike texts quote.
+START = 3
+#: Tokens along a path; what is still crowded then is compared tile by tile.
 LEVELS = 5
+#: Share of the smallest tokens that a set has in common with the one that it is kin to. Any value gives the same links.
+KIN = 0.5
 
 
 def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +63,7 @@ def survival(threshold: float, splits: int) -> float:
     path of one run after so many splits. The paths of a run that follow the
     same order stay shared or part together."""
     second = min(1 / threshold - 1, 1)
-    shared = {0: 1 - threshold, 1: threshold}
+    shared = {0: 1 - threshold ** START, 1: threshold ** START}
     for _ in range(splits):
         after: dict[int, float] = {}
         for n, p in shared.items():
@@ -109,13 +117,47 @@ def _signatures(docs: DataFrame, runs: int) -> DataFrame:
 def _first_nodes(sets: DataFrame, runs: range) -> DataFrame:
     """``(set_id, run, node)``: where each set's path begins in each of the runs."""
     starts = F.transform(F.sequence(F.lit(runs.start), F.lit(runs.stop - 1)),
-                         lambda r: F.struct(r.alias("run"), F.xxhash64(r, F.get("path", r * LEVELS)).alias("node")))
+                         lambda r: F.struct(r.alias("run"), F.xxhash64(r, *[F.get("path", r * LEVELS + i) for i in range(START)]).alias("node")))
     return sets.select("set_id", F.explode(starts).alias("at")).select("set_id", "at.run", "at.node")
 
 
-def _sized(at: DataFrame) -> DataFrame:
-    """``at`` with the number ``n`` of sets in each node, without those that are alone."""
-    return at.join(at.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1"), "node").checkpoint()
+def _sized(at: DataFrame, kin: DataFrame | None = None) -> DataFrame:
+    """``at`` with the number ``n`` of sets in each node, without sets that are
+    alone and without nodes whose members all belong to one kin."""
+    nodes = at.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
+    if kin is not None:
+        held = at.join(kin, "set_id").groupBy("node", "kin").agg(F.count("*").alias("n"))
+        nodes = nodes.join(held, ["node", "n"], "left_anti")
+    return at.join(nodes, "node").checkpoint()
+
+
+def _kin(crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(set_id, kin)``: sets of crowded nodes that resemble one another, with the smallest of each kin.
+
+    A node's members are held against one of them, the set that stands in most
+    crowded nodes: in a group of altered copies that is the original. Where
+    half of a node is kin, the others of this node join them.
+    """
+    often = crowded.groupBy("set_id").agg(F.count("*").alias("often"))
+    pivots = (crowded.join(often, "set_id").groupBy("node")
+              .agg(F.max_by("set_id", F.struct("often", -F.col("set_id"))).alias("pivot")))
+    pairs = crowded.join(pivots, "node").filter("set_id != pivot").select("set_id", "pivot").distinct()
+    path = sets.select("set_id", "path")
+    same = F.size(F.filter(F.zip_with("path", "of_pivot", lambda x, y: x == y), lambda x: x))
+    near = (pairs.join(path, "set_id").join(path.toDF("pivot", "of_pivot"), "pivot")
+            .filter(same >= KIN * F.size("path")).select(F.col("set_id").alias("a"), F.col("pivot").alias("b")))
+    roots = component_roots(near)
+    kin = roots.union(roots.select("b", "b").distinct()).toDF("set_id", "kin").checkpoint()
+    mostly = crowded.join(kin, "set_id").groupBy("node", "n", "kin").agg(F.count("*").alias("held")).filter("held * 2 >= n")
+    return kin.union(crowded.join(mostly.select("node", "kin"), "node").select("set_id", "kin")).distinct().checkpoint()
+
+
+def _tiled(at: DataFrame, group: str) -> DataFrame:
+    """``(leaf, set_id)``: groups of ``n`` sets as leaves. Larger ones are dealt into tiles, every two of which meet."""
+    tiles = F.when(F.col("n") > LEAF, F.ceil(F.col("n") * 2 / LEAF)).otherwise(1).cast("int")
+    own = F.pmod(F.xxhash64("set_id", F.lit("tile")), tiles).cast("int")
+    met = at.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return met.select(F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("leaf"), "set_id")
 
 
 def _leaves(sets: DataFrame, few: int, runs: int, threshold: float) -> DataFrame:
@@ -123,32 +165,32 @@ def _leaves(sets: DataFrame, few: int, runs: int, threshold: float) -> DataFrame
 
     All sets go through ``few`` runs, and those that meet a crowded node
     through all ``runs``: two sets that meet in such a node are both among them.
+    Kin would stay together at every split of every run. They meet once, in
+    leaves of their own, and paths that only they share end.
     """
     sized = _sized(_first_nodes(sets, range(few)))
     crowding = sized.filter(F.col("n") > LEAF).select("set_id").distinct()
-    if runs > few and not crowding.isEmpty():
-        sized = sized.union(_sized(_first_nodes(sets.join(crowding, "set_id", "left_semi"), range(few, runs))))
-    done = None
-    for level in range(1, LEVELS + 1):
+    done = kin = None
+    if not crowding.isEmpty():
+        kin = _kin(sized.filter(F.col("n") > LEAF), sets)
+        done = _tiled(kin.join(kin.groupBy("kin").agg(F.count("*").alias("n")), "kin"), "kin")
+        more = _first_nodes(sets.join(crowding, "set_id", "left_semi"), range(few, runs))
+        sized = _sized(sized.select("set_id", "run", "node").union(more), kin)
+    for level in range(START, LEVELS + 1):
         small = sized.filter(F.col("n") <= LEAF).select(F.col("node").alias("leaf"), "set_id")
         done = small if done is None else done.union(small)
         crowded = sized.filter(F.col("n") > LEAF)
         if crowded.isEmpty():
             break
         if level == LEVELS:
-            # Sets that are nearly all alike do not split: deal them into tiles, every two of which meet.
-            tiles = F.ceil(F.col("n") * 2 / LEAF).cast("int")
-            own = F.pmod(F.xxhash64("set_id", F.lit("tile")), tiles).cast("int")
-            met = crowded.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-            done = done.union(met.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
-                                         .alias("leaf"), "set_id"))
+            done = done.union(_tiled(crowded, "node"))
             break
         # One more token for every path, and a second one for as many as keep 1 / threshold paths per set.
         second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < int(1000 * (1 / threshold - 1))
         step = lambda run: F.xxhash64("node", F.get("path", F.pmod(run, F.lit(runs)) * LEVELS + level))
         nexts = F.when(second, F.array(step(F.col("run")), step(F.col("run") + 1))).otherwise(F.array(step(F.col("run"))))
         sized = _sized(crowded.join(sets.select("set_id", "path"), "set_id")
-                       .select("set_id", "run", F.explode(nexts).alias("node")))
+                       .select("set_id", "run", F.explode(nexts).alias("node")), kin)
     done = done.distinct()
     members = done.groupBy("leaf").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who"),
                                        F.min("set_id").alias("least"))
@@ -230,7 +272,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
     a closer one more surely; every link returned is exact.
     """
     checkpoint_root(docs.sparkSession)
-    few, runs = runs_needed(threshold, recall, 0), runs_needed(threshold, recall, LEVELS - 1)
+    few, runs = runs_needed(threshold, recall, 0), runs_needed(threshold, recall, LEVELS - START)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = _signatures(docs, runs).checkpoint()
     sets = signed.filter("text_key IS NOT NULL").groupBy("text_key").agg(
