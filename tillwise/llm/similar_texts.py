@@ -172,9 +172,11 @@ def _leaves(sets: DataFrame, few: int, runs: int, threshold: float) -> DataFrame
     crowding = sized.filter(F.col("n") > LEAF).select("set_id").distinct()
     done = kin = None
     if not crowding.isEmpty():
+        # From here on only these sets' paths are needed.
+        sets = sets.select("set_id", "path").join(crowding, "set_id", "left_semi").checkpoint()
         kin = _kin(sized.filter(F.col("n") > LEAF), sets)
         done = _tiled(kin.join(kin.groupBy("kin").agg(F.count("*").alias("n")), "kin"), "kin")
-        more = _first_nodes(sets.join(crowding, "set_id", "left_semi"), range(few, runs))
+        more = _first_nodes(sets, range(few, runs))
         sized = _sized(sized.select("set_id", "run", "node").union(more), kin)
     for level in range(START, LEVELS + 1):
         small = sized.filter(F.col("n") <= LEAF).select(F.col("node").alias("leaf"), "set_id")
@@ -289,9 +291,9 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999
 
         return tokens
 
-    compared = docs.join(member.select(F.col("set_id").alias("doc_id"), "copies", "leaves"), "doc_id")
-    compared = map_texts(compared, make, "tokens binary", ("doc_id", "copies", "leaves"))
-    spread = (compared.withColumn("leaf", F.explode("leaves")).withColumnRenamed("doc_id", "set_id")
+    # Tokens take less room than texts, so texts are turned into them before the join may shuffle them.
+    compared = map_texts(docs, make, "tokens binary").withColumnRenamed("doc_id", "set_id").join(member, "set_id")
+    spread = (compared.select("set_id", "copies", "leaves", "tokens", F.explode("leaves").alias("leaf"))
               .repartition("leaf").sortWithinPartitions("leaf"))
     found = spread.mapInPandas(_link_members(threshold), "set_id long, links long, root long").checkpoint()
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
