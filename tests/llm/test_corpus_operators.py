@@ -109,6 +109,22 @@ def test_vector_searches_against_brute_force(spark):
     assert hamming_search.nearest_by_codes(table.limit(0), asked).count() == 0
 
 
+def test_long_and_nearly_parallel_vectors_are_not_lost_to_rounding(monkeypatch):
+    monkeypatch.setattr(product_search, "BUCKET_ROWS", 16)  # so that many buckets are pruned
+    rng = np.random.default_rng(8)
+    for case in range(200):
+        line = rng.integers(-10**6, 10**6, 4)
+        x = (line * rng.integers(1, 4, (120, 1)) + rng.integers(-1, 2, (120, 4)) * (case % 3)).astype(float)
+        ids = rng.permutation(120)
+        asked = ids % 20 == 0
+        query, found, score = product_search.search_buckets(ids, x, ids[asked], x[asked], 5)
+        for q, v in zip(ids[asked], x[asked]):
+            product = x @ v
+            best = [i for i in np.lexsort((ids, -product)) if ids[i] != q][:5]
+            hits = sorted(zip(-score[query == q], found[query == q]))[:5]
+            assert [int(i) for _, i in hits] == [int(ids[i]) for i in best]
+
+
 def _corpus(spark):
     """Invented texts of two languages; some hold made-up insults."""
     rng = random.Random(1)

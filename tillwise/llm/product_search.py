@@ -21,6 +21,8 @@ BUCKET_ROWS = 1024
 #: Above this cosine coordinates are compared; below it their bounds leave out hardly any vector.
 HIGH_COSINE = 0.8
 FOCUS = 3
+#: Rounding allowed for, as a share of a product. Coordinates follow from the root of 1 - cosine², which magnifies it.
+ROUNDING, COORDINATE_ROUNDING = 1e-12, 1e-7
 
 
 def coordinate_bounds(query: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,13 +46,12 @@ def search_buckets(block_ids: np.ndarray, block: np.ndarray, query_ids: np.ndarr
     query_length = np.linalg.norm(queries, axis=1)
     best_score = np.full((len(queries), k), -np.inf)
     best_id = np.full((len(queries), k), np.iinfo(np.int64).max)
-    slack = 1e-9
     for start in range(0, len(block), BUCKET_ROWS):
         ids, rows = block_ids[start:start + BUCKET_ROWS], block[start:start + BUCKET_ROWS]
         lengths = length[start:start + BUCKET_ROWS]
         floor, reach = best_score[:, -1], query_length * lengths[0]
-        cosine = np.where(np.isneginf(floor), -1.0, floor / np.maximum(reach, 1e-300))
-        alive = np.flatnonzero((floor <= reach + slack))
+        cosine = np.where(np.isneginf(floor), -1.0, floor / np.maximum(reach, 1e-300) - ROUNDING)
+        alive = np.flatnonzero(floor <= reach * (1 + ROUNDING))
         if not len(alive):
             continue
         allowed = np.ones((len(alive), len(ids)), bool)
@@ -58,9 +59,10 @@ def search_buckets(block_ids: np.ndarray, block: np.ndarray, query_ids: np.ndarr
             q = alive[i]
             focus, low, high = coordinate_bounds(queries[q] / query_length[q], cosine[q])
             part = unit[start:start + BUCKET_ROWS][:, focus]
-            allowed[i] = ((part >= low - slack) & (part <= high + slack)).all(axis=1)
+            allowed[i] = ((part >= low - COORDINATE_ROUNDING) & (part <= high + COORDINATE_ROUNDING)).all(axis=1)
         few = cosine[alive] < HIGH_COSINE
-        allowed[few] = lengths[None, :] * query_length[alive[few], None] >= floor[alive[few], None] - slack
+        least = floor[alive[few], None]
+        allowed[few] = lengths[None, :] * query_length[alive[few], None] >= least - ROUNDING * np.abs(least)
         allowed &= query_ids[alive][:, None] != ids[None, :]
         scores = np.where(allowed, queries[alive] @ rows.T, -np.inf)
         # Only scores that reach a query's floor can change its best hits.
