@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.money import format_currency
 from tillwise.functions.parsing import parse_day_first_date, parse_postal_code, parse_sales
-from tillwise.operators import forecast, geo, reports, segment, warehouse
+from tillwise.operators import behaviour, forecast, geo, reports, segment, warehouse
 from tillwise.operators.sequence import assign_sequential_ids, exact_quantiles
 from tillwise.sources.tables import (
     DIM_CUSTOMER_SCHEMA, DIM_PRODUCT_SCHEMA, DIM_TIME_SCHEMA, FACT_SALES_SCHEMA, STATE_CENTERS_SCHEMA, Star,
@@ -284,6 +284,21 @@ def test_forecasts_laws(spark):
     assert err.held_out_months == 8 and err.rmse >= err.mae >= 0
 
 
+def test_late_lines_are_not_dealt_out_by_ship_mode(spark):
+    mode = F.when(F.col("id") < 90, "Common").otherwise("Rare")
+    lines = spark.range(100).select(mode.alias("ship_mode"), F.lit("West").alias("region"), F.lit(D(2024, 1, 1)).alias("order_date"),
+                                    F.date_add(F.lit(D(2024, 1, 1)), (F.col("id") % 10).cast("int")).alias("ship_date"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = behaviour.judged_shipments(lines, lines)
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [tuple(r) for r in behaviour.late_shipments(judged).collect()] == [("West", D(2024, 1, 1), 100, 10, 0.1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_linear_minimum_norm_on_single_year(spark):
     monthly = _monthly(spark, [(2020, m) for m in range(1, 13)])
     split = monthly.select("date", "sales", F.lit(False).alias("held_out"))

@@ -29,9 +29,12 @@ def usual_delays(wide: DataFrame, percent: int = 90) -> DataFrame:
 
 def judged_shipments(wide: DataFrame, selected: DataFrame) -> DataFrame:
     """``selected`` lines with a region, each marked ``late`` if it took longer than
-    is usual for its ship mode among all lines of ``wide``."""
+    is usual for its ship mode among all lines of ``wide``.
+
+    The usual delays, one row per mode, go to the lines: dealt out by mode, the
+    lines of the commonest mode would all meet in one task."""
     lines = with_delay(selected).filter(F.col("region").isNotNull())
-    return (lines.join(usual_delays(wide), "ship_mode")
+    return (lines.join(F.broadcast(usual_delays(wide)), "ship_mode")
             .withColumn("late", F.col("delay") > F.col("usual_delay")))
 
 
