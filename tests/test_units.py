@@ -284,6 +284,15 @@ def test_forecasts_laws(spark):
     assert err.held_out_months == 8 and err.rmse >= err.mae >= 0
 
 
+def test_no_task_of_the_forest_joins_for_all_partitions(spark, monkeypatch):
+    monthly = _monthly(spark, [(2015 + i // 12, i % 12 + 1) for i in range(24)]).repartition(6)
+    split, given, fit = forecast.month_split(monthly), [], forecast.RandomForestRegressor.fit
+    monkeypatch.setattr(forecast.RandomForestRegressor, "fit", lambda self, df: given.append(df) or fit(self, df))
+    forecast.forecast_random_forest(monthly, split, num_trees=2)
+    assert given[0].rdd.getNumPartitions() == 1 and given[0].count() == 19
+    assert "Coalesce " not in given[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_late_lines_are_not_dealt_out_by_ship_mode(spark):
     mode = F.when(F.col("id") < 90, "Common").otherwise("Rare")
     lines = spark.range(100).select(mode.alias("ship_mode"), F.lit("West").alias("region"), F.lit(D(2024, 1, 1)).alias("order_date"),

@@ -90,13 +90,15 @@ def forecast_random_forest(monthly: DataFrame, split: DataFrame, num_trees: int
                            seed: int = 42) -> ForestForecast:
     """Regression forest (bootstrap, all features per split, unpruned up to depth 30)
     on the training months; predictions for every month and the horizon. Months are
-    sorted before the bootstrap draws from them, so that partitioning changes nothing."""
+    sorted before the bootstrap draws from them, so that partitioning changes nothing.
+    They are shuffled to one partition: merely coalesced, one task would run the join
+    for all partitions and hold the memory of each."""
     train = monthly.join(split.filter(~F.col("held_out")).select("date"), "date")
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="sales", predictionCol="predicted_sales", numTrees=num_trees,
         featureSubsetStrategy="all", maxDepth=30, maxBins=1024, minInstancesPerNode=1,
         minInfoGain=0.0, bootstrap=True, subsamplingRate=1.0, seed=seed)
-    model = forest.fit(_features(train).coalesce(1).sortWithinPartitions("date"))
+    model = forest.fit(_features(train).repartition(1).sortWithinPartitions("date"))
     out = _history_and_future(monthly, future_months(monthly), lambda rows: model.transform(_features(rows)))
     return ForestForecast(model, out)
 
