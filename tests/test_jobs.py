@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import canonical
 from tillwise.operators import clean
 from tillwise.plans import cleaning_jobs
-from tillwise.sources.csv_io import read_csv, read_landed_csv
+from tillwise.sources.csv_io import RECORDS_PER_FILE, read_csv, read_landed_csv, write_csv
 from tillwise.sources.tables import read_order_lines
 from tillwise.plans.warehouse_jobs import IntegrityError, load_batch
 from tillwise.sources.tables import (
@@ -80,6 +80,14 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert {r.sales for r in back.collect()} == {Decimal("1.2346")}
 
 
+def test_no_csv_file_grows_with_the_table(spark, scratch):
+    n = RECORDS_PER_FILE + 1
+    write_csv(spark.range(n, numPartitions=1), f"{scratch}/csv")
+    files = spark.read.format("binaryFile").load(f"{scratch}/csv/*.csv").select("path")
+    back = read_csv(spark, f"{scratch}/csv", "id long")
+    assert files.count() == 2 and back.distinct().count() == back.count() == n
+
+
 def _land(spark, folder, lines):
     spark.createDataFrame(lines, RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 

@@ -32,9 +32,17 @@ _COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = ()) -> None:
-    """Write ``df`` as headed CSV files under ``path``, with a folder for each value of ``partition_by``."""
+#: A file whose fields may hold line breaks is read by one task; so many order lines are some 85 MB.
+RECORDS_PER_FILE = 250_000
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = (),
+              records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write ``df`` as headed CSV files under ``path``, with a folder for each value of ``partition_by``.
+
+    A file holds at most ``records_per_file`` records (0: any number)."""
     (df.write.mode(mode).partitionBy(*partition_by).options(**_COMMON)
+     .option("maxRecordsPerFile", records_per_file)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").option("escapeQuotes", "true")
      .csv(path))
