@@ -88,6 +88,15 @@ def test_no_csv_file_grows_with_the_table(spark, scratch):
     assert files.count() == 2 and back.distinct().count() == back.count() == n
 
 
+def test_a_first_load_takes_all_lines_as_they_are(spark, scratch):
+    write_base(spark, f"{scratch}/base")
+    store = WarehouseStore(spark, f"{scratch}/wh", f"{scratch}/base")
+    raw = spark.createDataFrame([raw_line(1, "a.csv", T0), raw_line(2, "b.csv", T0)], RAW_LINE_SCHEMA)
+    assert "Join" not in store.lines_to_load(raw)._jdf.queryExecution().optimizedPlan().toString()
+    load_batch(spark, store, raw.filter("row_id = 1"))
+    assert [r.row_id for r in store.lines_to_load(raw).collect()] == [2]
+
+
 def _land(spark, folder, lines):
     spark.createDataFrame(lines, RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 

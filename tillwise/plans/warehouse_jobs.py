@@ -210,9 +210,10 @@ def report_from_exports(spark: SparkSession, exports: str, store: WarehouseStore
     """From headed CSV exports to the headline figures per region and year.
 
     The exports are cleaned and loaded into ``store``, which keeps the rejected
-    lines with their reasons; the cleaned lines are also written as headed CSV
-    to a folder of this run. The figures come from the warehouse as written.
+    lines with their reasons; the cleaned lines are also written as headed CSV,
+    gzipped, to a folder of this run. The figures come from the warehouse as written.
     """
     load_batch(spark, store, read_landed_csv(spark, exports))
-    write_csv(store.increments("cleaned_lines", clean_schema()), f"{new_run_folder(spark, 'exports')}/cleaned_csv")
+    write_csv(store.increments("cleaned_lines", clean_schema()), f"{new_run_folder(spark, 'exports')}/cleaned_csv",
+              compression="gzip")
     return reports.headline_by_region_year(reports.wide_sales_view(store.star()))

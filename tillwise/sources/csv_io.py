@@ -37,12 +37,13 @@ RECORDS_PER_FILE = 250_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: tuple[str, ...] = (),
-              records_per_file: int = RECORDS_PER_FILE) -> None:
+              records_per_file: int = RECORDS_PER_FILE, compression: str = "none") -> None:
     """Write ``df`` as headed CSV files under ``path``, with a folder for each value of ``partition_by``.
 
-    A file holds at most ``records_per_file`` records (0: any number)."""
+    A file holds at most ``records_per_file`` records (0: any number) and is packed
+    with ``compression``, such as ``gzip``, if one is named."""
     (df.write.mode(mode).partitionBy(*partition_by).options(**_COMMON)
-     .option("maxRecordsPerFile", records_per_file)
+     .option("maxRecordsPerFile", records_per_file).option("compression", compression)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").option("escapeQuotes", "true")
      .csv(path))
